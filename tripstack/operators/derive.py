@@ -39,3 +39,15 @@ def derived_fields_sql(p: str = "tpep_pickup_datetime", d: str = "tpep_dropoff_d
         "CASE WHEN trip_distance > 0 THEN round_even(fare_amount / trip_distance * CAST(10000.0 AS DOUBLE), 0) / CAST(10000.0 AS DOUBLE)"
         " WHEN trip_distance IS NULL OR trip_distance <= 0 THEN CAST(0.0 AS DOUBLE) END AS price_per_mile",
     ])
+
+
+def _derive_sql() -> str:
+    from tripstack.sources.trips import SCAN_TRIPS_SQL
+    return (f"WITH trips AS ({SCAN_TRIPS_SQL}), d AS (SELECT *, {derived_fields_sql()} FROM trips) "
+            "SELECT source_file, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, fare_amount, "
+            "tip_amount, trip_distance, hour, dayofweek, day_name, month, year, month_year, duration_min, "
+            "tip_pct, price_per_mile FROM d")
+
+
+# DuckDB statement of the derived fields over all trips.
+DERIVE_TRIP_FIELDS_SQL = _derive_sql()

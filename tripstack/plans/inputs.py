@@ -31,3 +31,12 @@ def fact(spark: SparkSession, tables_dir: str, with_ids: bool = False) -> DataFr
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_zones(spark, table_path(tables_dir, "zone_lookup"))
+
+
+def layouts(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """Each trip table as delivered, in its own layout."""
+    return [spark.read.parquet(p) for p in trip_paths(tables_dir)]
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, name))
