@@ -204,3 +204,16 @@ def _fact_sql() -> str:
 
 # DuckDB statement of the fact rows (without the surrogate id).
 FACT_TRIPS_SQL = _fact_sql()
+
+
+def _key_rejects_sql() -> str:
+    from tripstack.functions.sql_text import cents_to_dec
+    from tripstack.operators.clean import CLEAN_TRIPS_SQL
+    rule = "CASE " + " ".join(f"WHEN NOT coalesce({text}, false) THEN '{name}'" for name, text in KEY_RULES) + " END"
+    return (f"SELECT rule, CAST(count(*) AS BIGINT) AS rows, "
+            f"{cents_to_dec('sum(CAST(CAST(fare_amount AS DECIMAL(18,2)) * 100 AS BIGINT))')} AS fare_total "
+            f"FROM (SELECT *, {rule} AS rule FROM ({CLEAN_TRIPS_SQL}) c) WHERE rule IS NOT NULL GROUP BY rule")
+
+
+# DuckDB statement of the rejected-row counts.
+FACT_KEY_REJECTS_SQL = _key_rejects_sql()
