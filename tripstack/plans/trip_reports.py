@@ -144,3 +144,13 @@ def zone_report(spark: SparkSession, tables_dir: str, zone: str | None = None,
         first = top.where(F.col("pickup_zone").isNotNull()).first()
         zone = first["pickup_zone"] if first is not None else ""
     return reports.zone_report(derived, zones, zone, year_from, year_to)
+
+
+def approx_tip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tripstack.operators.approx import approx_tip_quantiles as _q
+    return _q(inputs.clean(spark, tables_dir))
+
+
+def approx_route_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tripstack.operators.approx import approx_route_cardinality as _r
+    return _r(inputs.clean(spark, tables_dir))
