@@ -27,21 +27,27 @@ class CleaningRule:
 
     def condition(self, pickup: str = "tpep_pickup_datetime",
                   dropoff: str = "tpep_dropoff_datetime") -> Column:
-        """True for rows to keep; NULL operands make the row fail."""
+        """True for rows to keep; NULL for rows with NULL operands, which a
+        filter drops. Left as a plain conjunction so its comparisons on
+        stored columns can be pushed into the scan."""
         duration = duration_minutes(pickup, dropoff)
+        # The year bound as a pickup-time range: a plain comparison on a
+        # stored column, which reaches the Parquet scan as a pushed filter.
+        first = F.make_timestamp_ntz(F.lit(self.year_min), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        after = F.make_timestamp_ntz(F.lit(self.year_max + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
         keep = (
             F.col("fare_amount").between(self.fare_min, self.fare_max)
             & (F.col("passenger_count") > 0)
             & F.col("trip_distance").between(self.distance_min, self.distance_max)
             & duration.between(self.duration_min, self.duration_max)
-            & F.year(pickup).between(self.year_min, self.year_max)
+            & (F.col(pickup) >= first) & (F.col(pickup) < after)
             & F.col("tip_amount").isNotNull()
             & F.col("PULocationID").isNotNull()
             & F.col("DOLocationID").isNotNull()
             & F.col("payment_type").isNotNull()
             & F.col("RatecodeID").isNotNull()
         )
-        return F.coalesce(keep, F.lit(False))
+        return keep
 
 
 DEFAULT_RULE = CleaningRule()

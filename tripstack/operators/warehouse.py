@@ -45,9 +45,10 @@ KEY_RULES = [
 
 
 def valid_keys_condition():
-    cond = F.lit(True)
+    """Conjunction of the key rules; NULL keys make it NULL, which a filter drops."""
+    cond = None
     for _, text in KEY_RULES:
-        cond = cond & F.coalesce(F.expr(text), F.lit(False))
+        cond = F.expr(text) if cond is None else cond & F.expr(text)
     return cond
 
 
