@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.functions.numeric import cents, cents_to_decimal
+from tripstack.operators.joins import small_side
 
 # Display ranges of the histogram figures: column, low clip, high clip.
 HISTOGRAM_RANGES = [("fare_amount", -50.0, 200.0), ("tip_amount", -5.0, 50.0),
@@ -96,7 +97,7 @@ def top_zones_by_fare(trips: DataFrame, zones: DataFrame, top: int = 20,
     per_id = (trips.where(F.col("fare_amount").between(fare_min, fare_max))
               .groupBy("PULocationID")
               .agg(F.sum(cents(F.col("fare_amount").cast("decimal(18,2)"))).alias("_s")))
-    named = per_id.join(F.broadcast(zones.where(F.col("zone").isNotNull())),
+    named = per_id.join(small_side(zones.where(F.col("zone").isNotNull())),
                         F.col("PULocationID") == F.col("zone_id"), "inner")
     return (named.select("PULocationID", "zone", "borough", cents_to_decimal(F.col("_s")).alias("revenue"))
             .orderBy(F.desc("revenue"), "PULocationID").limit(top))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripstack.functions.codes import PAYMENT_TYPES, lookup
 from tripstack.functions.numeric import cents, cents_to_decimal, half_up_div, half_up_mean
+from tripstack.operators.joins import small_side
 
 
 def _money(c: str) -> Column:
@@ -36,8 +37,8 @@ def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
                       F.col("borough").alias("pickup_borough"))
     do = zones.select(F.col("zone_id").alias("_do_id"), F.col("zone").alias("dropoff_zone"),
                       F.col("borough").alias("dropoff_borough"))
-    out = (trips.join(F.broadcast(pu), F.col("PULocationID") == F.col("_pu_id"), "left")
-           .join(F.broadcast(do), F.col("DOLocationID") == F.col("_do_id"), "left"))
+    out = (trips.join(small_side(pu), F.col("PULocationID") == F.col("_pu_id"), "left")
+           .join(small_side(do), F.col("DOLocationID") == F.col("_do_id"), "left"))
     return out.drop("_pu_id", "_do_id")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tripstack.functions.codes import PAYMENT_TYPES, RATE_CODES, VENDORS
 from tripstack.functions.numeric import to_decimal_checked
 from tripstack.functions.ratios import clip
+from tripstack.operators.joins import small_side
 from tripstack.schemas import FACT_COLUMNS, FACT_NAMES
 
 # Renames from the clean layout to the fact layout; other names are kept.
@@ -156,7 +157,7 @@ def integrity_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     def fk(col: str, dim: DataFrame, key: str, name: str) -> DataFrame:
         keys = dim.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         missing = (fact.select(col).where(F.col(col).isNotNull())
-                   .join(F.broadcast(keys), F.col(col) == F.col("_k"), "left_anti"))
+                   .join(small_side(keys), F.col(col) == F.col("_k"), "left_anti"))
         return missing.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
             F.lit(name).alias("constraint_name"), "violations")
 
