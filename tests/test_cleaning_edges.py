@@ -95,3 +95,15 @@ def test_decimal_overflow_fails_the_load(spark):
     clean = clean_trips(df).withColumn("extra", F.lit(12345678.0))
     with pytest.raises(Exception):
         conform_fact(clean).collect()
+
+
+def test_duration_ignores_session_time_zone(spark):
+    """A trip across a daylight-saving change lasts its wall-clock minutes."""
+    df = frame(spark, [trip("dst", tpep_pickup_datetime=dt.datetime(2024, 3, 10, 1, 48, 45),
+                            tpep_dropoff_datetime=dt.datetime(2024, 3, 10, 2, 5, 55))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert derive_trip_fields(df).first()["duration_min"] == 1030 / 60
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -25,8 +25,19 @@ def calendar_fields(pickup: str | Column) -> dict[str, Column]:
 
 
 def duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column:
-    """Signed, fractional minutes between two wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", col_(pickup), col_(dropoff)) / F.lit(60_000_000.0)
+    """Signed, fractional minutes between two wall-clock timestamps.
+
+    Subtracting wall-clock (NTZ) timestamps gives a day-time interval that
+    does not depend on the session time zone (a difference taken through
+    instants would gain or lose an hour across a daylight-saving change).
+    The interval's fields are summed to microseconds.
+    """
+    iv = col_(dropoff) - col_(pickup)
+    micros = (F.extract(F.lit("DAY"), iv).cast("long") * F.lit(86_400_000_000)
+              + F.extract(F.lit("HOUR"), iv).cast("long") * F.lit(3_600_000_000)
+              + F.extract(F.lit("MINUTE"), iv).cast("long") * F.lit(60_000_000)
+              + (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("long"))
+    return micros / F.lit(60_000_000.0)
 
 
 def weekday_name_es(day_of_week: str | Column) -> Column:
