@@ -154,3 +154,8 @@ def approx_tip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_route_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripstack.operators.approx import approx_route_cardinality as _r
     return _r(inputs.clean(spark, tables_dir))
+
+
+def late_row_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips and revenue per pickup month, and the part delivered in later files."""
+    return profile.late_row_impact(inputs.clean(spark, tables_dir))
