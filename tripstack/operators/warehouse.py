@@ -145,7 +145,9 @@ def integrity_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFra
 
     A primary key counts NULL keys plus every row beyond the first of a
     repeated key. A foreign key counts fact rows whose non-NULL value is
-    absent from its dimension. Dimension key sets are tiny and broadcast.
+    absent from its dimension. All five foreign keys are checked in one pass
+    over the fact: each dimension's key set is small and broadcast, and one
+    aggregate counts the misses.
     """
     def pk(df: DataFrame, key: str, name: str) -> DataFrame:
         per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -154,12 +156,22 @@ def integrity_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFra
                              .otherwise(F.col("n") - 1)), F.lit(0)).cast("long").alias("violations")
         ).select(F.lit(name).alias("constraint_name"), "violations")
 
-    def fk(col: str, dim: DataFrame, key: str, name: str) -> DataFrame:
-        keys = dim.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        missing = (fact.select(col).where(F.col(col).isNotNull())
-                   .join(small_side(keys), F.col(col) == F.col("_k"), "left_anti"))
-        return missing.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-            F.lit(name).alias("constraint_name"), "violations")
+    foreign = [("vendor_id", "dim_vendor", "vendor_id", "fk_vendor"),
+               ("payment_type_id", "dim_payment", "payment_type_id", "fk_payment"),
+               ("ratecode_id", "dim_ratecode", "ratecode_id", "fk_ratecode"),
+               ("pu_location_id", "dim_zone", "zone_id", "fk_pu_zone"),
+               ("do_location_id", "dim_zone", "zone_id", "fk_do_zone")]
+    checked = fact.select(*[c for c, _, _, _ in foreign])
+    for i, (col, dim, key, _) in enumerate(foreign):
+        keys = (dims[dim].select(F.col(key).alias(f"_k{i}")).where(F.col(f"_k{i}").isNotNull())
+                .distinct().withColumn(f"_hit{i}", F.lit(True)))
+        checked = checked.join(small_side(keys), F.col(col) == F.col(f"_k{i}"), "left")
+    misses = checked.agg(*[
+        F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()).alias(name)
+        for i, (col, _, _, name) in enumerate(foreign)])
+    fk_rows = misses.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("constraint_name"), F.col(name).cast("long").alias("violations"))
+        for _, _, _, name in foreign])).alias("s")).select("s.*")
 
     parts = [
         pk(fact, "trip_id", "pk_fact_trip_id"),
@@ -167,11 +179,7 @@ def integrity_violations(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFra
         pk(dims["dim_vendor"], "vendor_id", "pk_dim_vendor"),
         pk(dims["dim_payment"], "payment_type_id", "pk_dim_payment"),
         pk(dims["dim_ratecode"], "ratecode_id", "pk_dim_ratecode"),
-        fk("vendor_id", dims["dim_vendor"], "vendor_id", "fk_vendor"),
-        fk("payment_type_id", dims["dim_payment"], "payment_type_id", "fk_payment"),
-        fk("ratecode_id", dims["dim_ratecode"], "ratecode_id", "fk_ratecode"),
-        fk("pu_location_id", dims["dim_zone"], "zone_id", "fk_pu_zone"),
-        fk("do_location_id", dims["dim_zone"], "zone_id", "fk_do_zone"),
+        fk_rows,
     ]
     out = parts[0]
     for p in parts[1:]:
