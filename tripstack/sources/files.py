@@ -22,3 +22,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[str]:
+    """Data files under ``path`` (recursively), skipping hidden and marker entries."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        name = str(status.getPath().getName())
+        if name.startswith((".", "_")) or not name.endswith(suffix) or status.getLen() == 0:
+            continue
+        out.append(str(status.getPath()))
+    return sorted(out)

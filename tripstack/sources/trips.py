@@ -99,6 +99,39 @@ def scan_trips(spark: SparkSession, paths: Iterable[str], with_row_key: bool = F
     return out
 
 
+def scan_trip_folder(spark: SparkSession, folder: str, with_row_key: bool = False) -> DataFrame:
+    """All monthly trip files under ``folder``, whatever their layouts.
+
+    Files are grouped by their Parquet footer schema (names and types), each
+    group is read with its own schema in one scan, conformed by name (case
+    ignored) and type, and the groups are unioned. Empty files and folder
+    noise (hidden files, markers) are skipped; a file whose footer cannot be
+    read fails the scan with its path.
+    """
+    from tripstack.sources.files import list_files
+    paths = list_files(spark, folder)
+    if not paths:
+        raise FileNotFoundError(f"no trip files found under {folder}")
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        try:
+            schema = spark.read.parquet(path).schema
+        except AnalysisException as exc:
+            raise ValueError(f"unreadable trip file {path}: {exc}") from exc
+        groups.setdefault(schema.json(), []).append(path)
+    frames = []
+    for members in groups.values():
+        raw = spark.read.parquet(*members)
+        if with_row_key:
+            raw = raw.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_name"),
+                                                     F.col("_metadata.row_index")))
+        frames.append(conform_trip_columns(raw, F.col("_metadata.file_name")))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def _scan_select_sql(table: str) -> str:
     cols = []
     for name, dtype in RAW_TRIP_COLUMNS:
