@@ -88,3 +88,17 @@ def test_file_validation_reports_each_file_once(spark, landing, tmp_path):
         ts.file_validation(ts.trip_stream(spark, str(watched), _layouts(folder), 4), out, ckpt)
     res = ts.file_validation_result(spark, out)
     assert res.count() == res.select("source_file").distinct().count() == 34
+
+
+def test_tables_stored_as_folders_stream_too(spark, tmp_path):
+    from tripstack.plans.streams import table_layouts
+    folder = tables("sf0.001")
+    copy = tmp_path / "tables"
+    for name in ("trip_records", "trip_records_v2"):
+        spark.read.parquet(table_path(folder, name)).repartition(3).write.parquet(str(copy / f"{name}.parquet"))
+    layouts = table_layouts(spark, str(copy))
+    assert all(layout.folder.endswith(".parquet") for layout in layouts)
+    out, ckpt = str(tmp_path / "raw"), str(tmp_path / "ckpt")
+    ts.ingest_raw(ts.trip_stream(spark, None, layouts, 2), out, ckpt)
+    expected = sum(spark.read.parquet(table_path(folder, n)).count() for n in ("trip_records", "trip_records_v2"))
+    assert spark.read.parquet(out).count() == expected

@@ -11,16 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstack.session import run_dir
+from tripstack.sources import files
 from tripstack.sources.tables import TRIP_TABLES, table_path
 from tripstack.streaming import trip_stream as ts
 
 
-def table_layouts(tables_dir: str) -> list[ts.Layout]:
-    return [ts.Layout(f"{name}.parquet", table_path(tables_dir, name)) for name in TRIP_TABLES]
+def table_layouts(spark: SparkSession, tables_dir: str) -> list[ts.Layout]:
+    """One layout per trip table: a table stored as a single file is watched
+    in the tables folder by its name; a table stored as a folder of part
+    files is watched as its own folder."""
+    layouts = []
+    for name in TRIP_TABLES:
+        path = table_path(tables_dir, name)
+        if files.list_names(spark, path) and not files.is_file(spark, path):
+            layouts.append(ts.Layout("*.parquet", path, folder=path))
+        else:
+            layouts.append(ts.Layout(f"{name}.parquet", path, folder=tables_dir))
+    return layouts
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ts.trip_stream(spark, tables_dir, table_layouts(tables_dir), max_files_per_trigger=1)
+    return ts.trip_stream(spark, None, table_layouts(spark, tables_dir), max_files_per_trigger=1)
 
 
 def trip_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

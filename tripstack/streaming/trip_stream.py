@@ -29,22 +29,27 @@ BATCH_COLUMN = "batch_id"
 
 @dataclass(frozen=True)
 class Layout:
-    """A layout of monthly files: a file-name glob and a sample file for its schema."""
+    """A layout of monthly files: a file-name glob, a sample of its files for
+    the schema, and optionally its own watched folder."""
     glob: str
     schema_path: str
+    folder: str | None = None
 
 
-def trip_stream(spark: SparkSession, landing_dir: str, layouts: list[Layout],
+def trip_stream(spark: SparkSession, landing_dir: str | None, layouts: list[Layout],
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Conformed streaming DataFrame of all layouts, with ``period`` and the
-    layout's trip column count (``layout_columns``)."""
+    layout's trip column count (``layout_columns``).
+
+    Each layout watches its own folder if it names one, else ``landing_dir``.
+    """
     streams = []
     for layout in layouts:
         schema = spark.read.parquet(layout.schema_path).schema
         reader = spark.readStream.schema(schema).option("pathGlobFilter", layout.glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        raw = reader.parquet(landing_dir)
+        raw = reader.parquet(layout.folder or landing_dir)
         n_cols = len([c for c in schema.fieldNames() if c.lower() in {n.lower() for n in RAW_TRIP_NAMES}])
         conformed = conform_trip_columns(raw, F.col("_metadata.file_name"))
         streams.append(conformed.withColumn("layout_columns", F.lit(n_cols)))
