@@ -24,3 +24,18 @@ def test_mixed_layouts_in_one_folder(spark, tmp_path):
     assert scanned.schema == expected.schema
     assert scanned.exceptAll(expected).count() == 0 and expected.exceptAll(scanned).count() == 0
     assert scanned.select("source_file").distinct().count() == 8
+
+
+def test_text_layout_conforms_with_nulls_for_bad_values(spark):
+    """A made-up text layout: lower-case names, one unparseable timestamp."""
+    from tripstack.sources.trips import conform_trip_columns
+    raw = spark.createDataFrame(
+        [("1", "2023-03-06 08:00:00", "2023-03-06 08:12:30", "16.0", "taxi_trips_2023-03.parquet"),
+         ("2", "not a time", "2023-03-06 08:12:30", "NaN", "taxi_trips_2023-03.parquet")],
+        "vendorid string, TPEP_PICKUP_DATETIME string, tpep_dropoff_datetime string, fare_amount string, "
+        "source_file string")
+    rows = conform_trip_columns(raw).orderBy("VendorID").collect()
+    assert rows[0]["VendorID"] == 1 and rows[0]["fare_amount"] == 16.0
+    assert rows[0]["tpep_pickup_datetime"].hour == 8 and rows[0]["source_month"] == 3
+    assert rows[1]["tpep_pickup_datetime"] is None and rows[1]["fare_amount"] is None
+    assert rows[1]["passenger_count"] is None

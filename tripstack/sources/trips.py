@@ -33,7 +33,9 @@ def trip_column_map(columns: Iterable[str]) -> dict[str, str]:
 def conform_trip_columns(df: DataFrame, file_name: Column | None = None) -> DataFrame:
     """Project one layout onto the canonical trip columns.
 
-    Missing columns become NULL; NaN becomes NULL in every double column.
+    Missing columns become NULL; NaN becomes NULL in every double column;
+    values that do not convert (for example unparseable timestamp text in a
+    text layout) become NULL instead of failing the scan.
     ``source_file`` is kept when the layout has it, otherwise taken from
     ``file_name``. ``source_year`` and ``source_month`` come from the file
     name, never from the pickup time.
@@ -42,7 +44,7 @@ def conform_trip_columns(df: DataFrame, file_name: Column | None = None) -> Data
     cols: list[Column] = []
     for name, dtype in RAW_TRIP_COLUMNS:
         if name in mapping:
-            c = F.col(f"`{mapping[name]}`").cast(dtype)
+            c = F.col(f"`{mapping[name]}`").try_cast(dtype)
             if isinstance(dtype, T.DoubleType):
                 c = nan_to_null(c)
         else:
