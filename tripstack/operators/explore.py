@@ -27,12 +27,13 @@ def clipped_histograms(trips: DataFrame, ranges=HISTOGRAM_RANGES, bins: int = HI
     three-row aggregate broadcast back to the rows; counts are a partial
     aggregate; every bin appears, empty ones with 0.
     """
-    stack = None
+    clipped = []
     for name, lo, hi in ranges:
         c = F.col(name)
-        clipped = F.when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
-        part = trips.select(F.lit(name).alias("column_name"), clipped.alias("v")).where(F.col("v").isNotNull())
-        stack = part if stack is None else stack.unionByName(part)
+        clipped.append(F.when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c).alias(name))
+    names = [name for name, _, _ in ranges]
+    stack = (trips.select(*clipped).unpivot([], names, "column_name", "v")
+             .where(F.col("v").isNotNull()))
     rng = stack.groupBy("column_name").agg(F.min("v").alias("_lo0"), F.max("v").alias("_hi0"))
     rng = rng.select(
         "column_name",
