@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 LONG_MAX = (1 << 63) - 1
 BUCKET_BITS = 16
 # Boundary-bucket size per group below which rows are ranked exactly.
-EXACT_RANK_ROWS = 250_000
+EXACT_RANK_ROWS = 1_000_000
 # Groups beyond which the per-group threshold table is joined, not broadcast.
 BROADCAST_GROUPS = 1_000_000
 
