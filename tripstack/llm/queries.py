@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from tripstack.llm.language_id import fit_languages, language_of
 from tripstack.llm.mixing import mix_sources
 from tripstack.llm.packing import pack_documents
+from tripstack.llm.passage_dedup import remove_repeated_passages
+from tripstack.llm.quality import judge_quality
 from tripstack.llm.secret_scan import secret_spans
 from tripstack.llm.simhash import near_duplicate_groups
+from tripstack.llm.suffix_dedup import remove_repeated_strings
+from tripstack.llm.url_filter import UrlRule, filter_urls
+from tripstack.llm.vector_search import exact_top_k, quantized
 from tripstack.sources.tables import read_table
 
 #: Sources of curated text; all others count as crawled.
@@ -28,6 +33,9 @@ MIX_WEIGHTS = {
     ("crawl", "en"): 5.0, ("crawl", "de"): 2.0, ("crawl", "fr"): 2.0, ("crawl", "es"): 1.0,
 }
 
+URL_RULES = (UrlRule("net/", "block"), UrlRule("example.net/en/", "allow"),
+             UrlRule("example.com/de/", "block"), UrlRule("org/fr/", "allow"))
+
 
 def mix_tree() -> dict[str, Column]:
     """Levels of the mixing tree for documents: domain, language, source."""
@@ -76,3 +84,34 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), token_ranks_file(), capacity=2048)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), quantized("embedding", 64).alias("vector"))
+    return exact_top_k(vectors.where("id % 20 = 0"), vectors, k=20)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by URL rules and host reputation; a page's label has its id."""
+    outcomes = read_table(spark, tables_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    return filter_urls(read_table(spark, tables_dir, "pages"), outcomes, URL_RULES)
+
+
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 20 words that occur earlier, as counts and a digest."""
+    kept = remove_repeated_passages(read_table(spark, tables_dir, "documents"), passage_words=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without strings of 100 bytes that occur earlier, as counts and a digest."""
+    kept = remove_repeated_strings(read_table(spark, tables_dir, "documents"), span=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
