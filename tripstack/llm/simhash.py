@@ -64,10 +64,10 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bucket and fingerprint arrays, cut only between buckets; rows arrive sorted by bucket."""
+    """Bucket and fingerprint (unsigned) arrays, cut only between buckets; rows arrive sorted by bucket."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        bucket, print_ = (batch.column(i).to_numpy() for i in (0, 1))
+        bucket, print_ = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
         cut = int(np.searchsorted(bucket, bucket[-1])) if len(bucket) else 0
         if cut:
             held.append((bucket[:cut], print_[:cut]))
@@ -120,7 +120,7 @@ def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
             for at in np.flatnonzero(np.diff(edges) > SMALL_BUCKET):
                 found.append(_links_in_bucket(own[edges[at]:edges[at + 1]], radius))
             a, b = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
     return (entries.repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(links, "a long, b long").distinct())
