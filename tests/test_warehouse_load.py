@@ -48,7 +48,7 @@ def test_upsert_replaces_only_changed_months(spark, tmp_path):
     # An earlier load that missed two files and had half of a third (made up for the test).
     earlier = clean.where(~F.col("source_file").isin("taxi_trips_2024-10.parquet", "taxi_trips_2024-11.parquet")
                           & ((F.col("source_file") != "taxi_trips_2023-03.parquet")
-                             | (F.pmod(F.col("_row_key"), F.lit(2)) == 0))).drop("_row_key")
+                             | (F.pmod(F.col("_row_key.content"), F.lit(2)) == 0))).drop("_row_key")
     load_star_schema(spark, earlier, inputs.zones(spark, FOLDER), out)
     old = read_star_schema(spark, out)["fact_trips"].cache()
     old.count()

@@ -19,11 +19,11 @@ HLL_LG_K = 14
 def distinct_sketch(c: Column, dtype: T.DataType, lg_k: int = HLL_LG_K) -> Column:
     """HLL sketch of the distinct non-NULL values of a column.
 
-    Strings and integers are sketched as they are; other values by a 64-bit
-    hash, with -0.0 folded into 0.0 so that the count agrees with SQL
-    DISTINCT. The sketch is a compact binary buffer merged per task.
+    Integers are sketched as they are; other values by a 64-bit hash, since
+    the sketch would pass over empty text, with -0.0 folded into 0.0 so that
+    the count agrees with SQL DISTINCT. The sketch is a compact binary buffer merged per task.
     """
-    if isinstance(dtype, (T.StringType, T.LongType, T.IntegerType)):
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
         value = c
     else:
         if isinstance(dtype, (T.DoubleType, T.FloatType)):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripstack.functions.numeric import cents, cents_to_decimal
 from tripstack.operators.joins import small_side
+from tripstack.operators.quantiles import exact_quantiles
 
 # Display ranges of the histogram figures: column, low clip, high clip.
 HISTOGRAM_RANGES = [("fare_amount", -50.0, 200.0), ("tip_amount", -5.0, 50.0),
@@ -61,13 +62,12 @@ def clipped_histograms(trips: DataFrame, ranges=HISTOGRAM_RANGES, bins: int = HI
 def column_medians(trips: DataFrame, columns=("fare_amount", "tip_amount", "trip_distance")) -> DataFrame:
     """Exact medians (mean of the two middle values for even counts).
 
-    The exact percentile keeps a count per distinct value; money and
-    distance values have few distinct values relative to the rows.
+    A column without values has a NULL median.
     """
     long = trips.select(*columns).unpivot([], list(columns), "column_name", "v")
-    agg = long.groupBy("column_name").agg(F.percentile("v", 0.5).alias("median"))
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return agg.orderBy(order).select("column_name", F.col("median").cast("double"))
+    names = trips.sparkSession.range(1).select(F.posexplode(F.array(*[F.lit(c) for c in columns])).alias("place", "column_name"))
+    found = names.join(exact_quantiles(long, ["column_name"], "v", [0.5]), "column_name", "left")
+    return found.orderBy("place").select("column_name", F.col("quantiles")[0].alias("median"))
 
 
 def weekday_hour_heatmap(derived: DataFrame) -> DataFrame:

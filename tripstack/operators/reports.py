@@ -18,6 +18,9 @@ from tripstack.functions.numeric import cents, cents_to_decimal, half_up_div, ha
 from tripstack.operators.joins import small_side
 
 
+MICROS_PER_MINUTE = 60_000_000
+
+
 def _money(c: str) -> Column:
     return cents(F.col(c).cast("decimal(18,2)"))
 
@@ -26,6 +29,11 @@ def _money4(c: str) -> Column:
     return cents(F.col(c).cast("decimal(22,4)"), 4)
 
 
+def _micros(minutes: str) -> Column:
+    """Whole microseconds of a duration in minutes, as a decimal that sums exactly."""
+    return F.rint(F.col(minutes) * F.lit(float(MICROS_PER_MINUTE))).cast("decimal(20,0)")
+
+
 def _share(trips: Column, total: Column, precision: int = 5) -> Column:
     """trips / total * 100 rounded half away from zero to 2 places."""
     return F.when(total > 0, cents_to_decimal(half_up_div(trips * 10000, total), 2, precision))
@@ -185,13 +193,14 @@ def zone_report(derived: DataFrame, zones: DataFrame, zone: str, year_from: int
         F.count(F.lit(1)).alias("trips"),
         F.sum(_money("fare_amount")).alias("_rev"),
         F.sum(_money("tip_amount")).alias("_tip_s"), F.count("tip_amount").alias("_tip_n"),
-        F.sum("duration_min").alias("_dur_s"), F.count("duration_min").alias("_dur_n"),
+        F.sum(_micros("duration_min")).alias("_dur_s"), F.count("duration_min").alias("_dur_n"),
         F.sum(_money4("price_per_mile")).alias("_ppm_s"), F.count("price_per_mile").alias("_ppm_n"))
     total = rows.agg(F.sum(_money("fare_amount"))).first()[0] or 0
     named = zones.where(F.col("zone") == F.lit(zone))
     joined = named.join(per_id, F.col("zone_id") == F.col("PULocationID"), "left")
     rev = F.coalesce(F.col("_rev"), F.lit(0))
-    dur = F.when(F.col("_dur_n") > 0, F.round(F.col("_dur_s") / F.col("_dur_n"), 2).cast("decimal(18,2)"))
+    dur = F.when(F.col("_dur_n") > 0, cents_to_decimal(half_up_div(
+        F.col("_dur_s") * 100, F.col("_dur_n") * MICROS_PER_MINUTE)))
     return joined.select(
         F.col("zone_id").cast("smallint"), "zone", "borough",
         F.coalesce(F.col("trips"), F.lit(0)).cast("long").alias("trips"),

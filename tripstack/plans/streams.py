@@ -1,9 +1,11 @@
 """Streaming jobs over a tables folder used as the landing folder.
 
 Each trip table is one layout of monthly files. A job streams the files
-with ``availableNow`` (process what has landed, then stop) into a fresh
-output and checkpoint folder under the shared folder and returns the
-resulting table.
+with ``availableNow`` (process what has landed, then stop) and returns the
+resulting table. Output and checkpoint lie in ``out_dir``: a later run with
+the same folder goes on where the last one stopped. Without one, the job
+starts afresh in a new folder under the shared folder. ``max_files`` limits
+the files of a micro-batch.
 """
 
 from __future__ import annotations
@@ -30,29 +32,33 @@ def table_layouts(spark: SparkSession, tables_dir: str) -> list[ts.Layout]:
     return layouts
 
 
-def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ts.trip_stream(spark, None, table_layouts(spark, tables_dir), max_files_per_trigger=1)
+def _stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
+    return ts.trip_stream(spark, None, table_layouts(spark, tables_dir), max_files_per_trigger=max_files)
 
 
-def trip_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_ingest")
-    ts.ingest_raw(_stream(spark, tables_dir), f"{base}/trips", f"{base}/checkpoint")
+def trip_file_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    base = out_dir or run_dir(spark, "stream_ingest")
+    ts.ingest_raw(_stream(spark, tables_dir, max_files), f"{base}/trips", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/trips").select(*ts.RAW_TRIP_NAMES, "source_file", "period")
 
 
-def stream_revenue_by_pickup_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_revenue")
-    ts.revenue_by_pickup_month(_stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
+def stream_revenue_by_pickup_month(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                   max_files: int | None = None) -> DataFrame:
+    base = out_dir or run_dir(spark, "stream_revenue")
+    ts.revenue_by_pickup_month(_stream(spark, tables_dir, max_files), f"{base}/out", f"{base}/checkpoint")
     return ts.stream_revenue_result(spark, f"{base}/out")
 
 
-def stream_hourly_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_hourly")
-    ts.hourly_pickups(_stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
+def stream_hourly_pickups(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    base = out_dir or run_dir(spark, "stream_hourly")
+    ts.hourly_pickups(_stream(spark, tables_dir, max_files), f"{base}/out", f"{base}/checkpoint")
     return ts.hourly_pickups_result(spark, f"{base}/out")
 
 
-def stream_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = run_dir(spark, "stream_validation")
-    ts.file_validation(_stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
+def stream_file_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    base = out_dir or run_dir(spark, "stream_validation")
+    ts.file_validation(_stream(spark, tables_dir, max_files), f"{base}/out", f"{base}/checkpoint")
     return ts.file_validation_result(spark, f"{base}/out")

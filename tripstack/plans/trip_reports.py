@@ -140,8 +140,9 @@ def zone_report(spark: SparkSession, tables_dir: str, zone: str | None = None,
     zones = inputs.zones(spark, tables_dir)
     derived = inputs.derived(spark, tables_dir)
     if zone is None:
-        top = reports.zone_revenue_summary(derived, zones.where(F.col("zone").isNotNull()), top=1)
-        first = top.where(F.col("pickup_zone").isNotNull()).first()
+        named = zones.where(F.col("zone").isNotNull())
+        of_named = derived.join(named, F.col("PULocationID") == F.col("zone_id"), "left_semi")
+        first = reports.zone_revenue_summary(of_named, named, top=1).first()
         zone = first["pickup_zone"] if first is not None else ""
     return reports.zone_report(derived, zones, zone, year_from, year_to)
 

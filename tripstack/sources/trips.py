@@ -66,15 +66,28 @@ def conform_trip_columns(df: DataFrame, file_name: Column | None = None) -> Data
 def read_trip_layout(spark: SparkSession, path: str, with_row_key: bool = False) -> DataFrame:
     """Read one layout's files and conform them.
 
-    With ``with_row_key`` each row carries a stable identity: a hash of its
-    file name and its position in that file. It does not depend on how Spark
-    splits the files, so samples keyed on it are reproducible.
+    With ``with_row_key`` each row carries an identity for sampling; see
+    ``with_identity``.
     """
     raw = spark.read.parquet(path)
-    if with_row_key:
-        raw = raw.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_name"),
-                                                 F.col("_metadata.row_index")))
-    return conform_trip_columns(raw, F.col("_metadata.file_name"))
+    return _conform_file(raw, with_row_key)
+
+
+def _conform_file(raw: DataFrame, with_row_key: bool) -> DataFrame:
+    if not with_row_key:
+        return conform_trip_columns(raw, F.col("_metadata.file_name"))
+    position = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return with_identity(conform_trip_columns(raw.withColumn(ROW_KEY, position), F.col("_metadata.file_name")))
+
+
+def with_identity(trips: DataFrame) -> DataFrame:
+    """``ROW_KEY`` as a struct of ``content``, a hash of all trip columns, and ``position``.
+
+    Samples keyed on the content are the same however the rows are stored.
+    The position, a hash of where a row lies, only tells equal rows apart.
+    """
+    content = F.xxhash64("source_file", *RAW_TRIP_NAMES)
+    return trips.withColumn(ROW_KEY, F.struct(content.alias("content"), F.col(ROW_KEY).alias("position")))
 
 
 def scan_trips(spark: SparkSession, paths: Iterable[str], with_row_key: bool = False) -> DataFrame:
@@ -123,11 +136,7 @@ def scan_trip_folder(spark: SparkSession, folder: str, with_row_key: bool = Fals
         groups.setdefault(schema.json(), []).append(path)
     frames = []
     for members in groups.values():
-        raw = spark.read.parquet(*members)
-        if with_row_key:
-            raw = raw.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_name"),
-                                                     F.col("_metadata.row_index")))
-        frames.append(conform_trip_columns(raw, F.col("_metadata.file_name")))
+        frames.append(_conform_file(spark.read.parquet(*members), with_row_key))
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

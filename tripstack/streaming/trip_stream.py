@@ -143,22 +143,24 @@ def hourly_pickups_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def file_validation(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Row count, column count and missing total amounts of each file as it lands.
 
-    Files are never split across micro-batches, so a per-batch aggregate
-    over source_file sees whole files; the checkpoint keeps a file from
-    being profiled twice across restarts.
+    Each micro-batch writes counts per source_file, which
+    ``file_validation_result`` adds up: a monthly file may be stored in parts
+    that arrive in different batches. The checkpoint keeps a part from being
+    counted twice across restarts.
     """
     def validate(batch: DataFrame) -> DataFrame:
         return batch.groupBy("source_file").agg(
             F.count(F.lit(1)).alias("rows"), F.max("layout_columns").cast("int").alias("columns"),
-            np_round(F.count_if(F.col("total_amount").isNull()) / F.count(F.lit(1)) * F.lit(100.0), 2)
-            .alias("total_amount_null_pct"))
+            F.count_if(F.col("total_amount").isNull()).alias("missing"))
     writer = (stream.select("source_file", "total_amount", "layout_columns").writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(_batch_writer(out_dir, validate)))
     return _run(writer, available_now)
 
 
 def file_validation_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(out_dir).select("source_file", "rows", "columns", "total_amount_null_pct")
+    missing = np_round(F.sum("missing") / F.sum("rows") * F.lit(100.0), 2)
+    return (spark.read.parquet(out_dir).groupBy("source_file")
+            .agg(F.sum("rows").alias("rows"), F.max("columns").alias("columns"), missing.alias("total_amount_null_pct"))
             .orderBy("source_file"))
 
 
