@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstack.llm.tables import written
+
 #: Public suffixes of two labels. Any other host ends in a suffix of one label.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.in", "co.jp", "ne.jp",
                       "or.jp", "co.kr", "co.nz", "co.za", "com.ar", "com.br", "com.cn", "com.mx", "com.tr", "com.tw")
@@ -98,8 +100,8 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     Returns host, labelled, good (counts), alpha, beta, good_rate and
     deviation. Without any labels every rate is one half.
     """
-    counts = (pages.groupBy("host").agg(F.count("good").alias("labelled"), F.count_if("good").alias("good"))
-              .withColumns(_site_levels("host")))
+    counts = written(pages.groupBy("host").agg(F.count("good").alias("labelled"), F.count_if("good").alias("good"))
+                     .withColumns(_site_levels("host")), "host-labels")
     level = lambda *key: counts.groupBy(*key).agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
     overall = level().select((F.col("good") + 1).alias("alpha"), (F.col("labelled") - F.col("good") + 1).alias("beta"))
     suffixes = _shrunk(level("suffix"), overall, [])

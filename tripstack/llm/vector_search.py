@@ -42,7 +42,7 @@ def _packed(vectors: DataFrame, rows: int, parts: int) -> DataFrame:
                                                   "ids": [piece.column(0).to_numpy().tobytes()],
                                                   "components": [block.tobytes()]})
 
-    ordered = vectors.repartition(parts, "id").sortWithinPartitions("id")
+    ordered = vectors.repartition(parts).sortWithinPartitions("id")
     return ordered.mapInArrow(pack, "width int, ids binary, components binary")
 
 
