@@ -79,7 +79,7 @@ def flag_smallest(df: DataFrame, key: str, k_of_n: Callable[[Column], Column],
     state = (base.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n"))
              .select(*gcols, F.lit(0).cast("long").alias("_lo"), F.lit(LONG_MAX).cast("long").alias("_hi"),
                      F.least(F.greatest(k_of_n(F.col("_n")), F.lit(0)), F.col("_n")).cast("long").alias("_need"),
-                     F.col("_n").alias("_inside")).cache())
+                     F.col("_n").alias("_inside")).checkpoint())
     n_groups = state.count()
 
     def attach(frame: DataFrame, st: DataFrame) -> DataFrame:
@@ -103,17 +103,13 @@ def flag_smallest(df: DataFrame, key: str, k_of_n: Callable[[Column], Column],
         boundary = (cum.join(state.select(*gcols, "_need"), gcols)
                     .where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_c") < F.col("_need")))
                     .select(*gcols, "_b", "_c", (F.col("_need") - (F.col("_cum") - F.col("_c"))).alias("_need2")))
-        new_state = (state.join(boundary, gcols, "left").select(
+        state = (state.join(boundary, gcols, "left").select(
             *gcols,
             F.when(F.col("_b").isNotNull(), F.shiftleft(F.col("_b"), shift)).otherwise(F.col("_lo")).alias("_lo"),
             F.when(F.col("_b").isNotNull(), F.shiftleft(F.col("_b"), shift) + F.lit((1 << shift) - 1))
             .otherwise(F.col("_hi")).alias("_hi"),
             F.coalesce(F.col("_need2"), F.col("_need")).alias("_need"),
-            F.coalesce(F.col("_c"), F.col("_inside")).alias("_inside")))
-        new_state = new_state.cache()
-        new_state.count()
-        state.unpersist()
-        state = new_state
+            F.coalesce(F.col("_c"), F.col("_inside")).alias("_inside")).checkpoint())
     else:
         crowded = position is not None and state.where(F.col("_inside") > EXACT_RANK_ROWS).count() > 0
 
