@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,29 +26,29 @@ class CleaningRule:
     year_min: int = 2022
     year_max: int = 2024
 
-    def condition(self, pickup: str = "tpep_pickup_datetime",
-                  dropoff: str = "tpep_dropoff_datetime") -> Column:
-        """True for rows to keep; NULL for rows with NULL operands, which a
-        filter drops. Left as a plain conjunction so its comparisons on
-        stored columns can be pushed into the scan."""
+    def parts(self, pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime") -> dict[str, Column]:
+        """The rule's six parts by name; each is NULL where an operand is."""
         duration = duration_minutes(pickup, dropoff)
         # The year bound as a pickup-time range: a plain comparison on a
         # stored column, which reaches the Parquet scan as a pushed filter.
         first = F.make_timestamp_ntz(F.lit(self.year_min), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
         after = F.make_timestamp_ntz(F.lit(self.year_max + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-        keep = (
-            F.col("fare_amount").between(self.fare_min, self.fare_max)
-            & (F.col("passenger_count") > 0)
-            & F.col("trip_distance").between(self.distance_min, self.distance_max)
-            & duration.between(self.duration_min, self.duration_max)
-            & (F.col(pickup) >= first) & (F.col(pickup) < after)
-            & F.col("tip_amount").isNotNull()
-            & F.col("PULocationID").isNotNull()
-            & F.col("DOLocationID").isNotNull()
-            & F.col("payment_type").isNotNull()
-            & F.col("RatecodeID").isNotNull()
-        )
-        return keep
+        needed = ("tip_amount", "PULocationID", "DOLocationID", "payment_type", "RatecodeID")
+        return {
+            "fare": F.col("fare_amount").between(self.fare_min, self.fare_max),
+            "passengers": F.col("passenger_count") > 0,
+            "distance": F.col("trip_distance").between(self.distance_min, self.distance_max),
+            "duration": duration.between(self.duration_min, self.duration_max),
+            "period": (F.col(pickup) >= first) & (F.col(pickup) < after),
+            "missing": reduce(Column.__and__, [F.col(c).isNotNull() for c in needed]),
+        }
+
+    def condition(self, pickup: str = "tpep_pickup_datetime",
+                  dropoff: str = "tpep_dropoff_datetime") -> Column:
+        """True for rows to keep; NULL for rows with NULL operands, which a
+        filter drops. Left as a plain conjunction so its comparisons on
+        stored columns can be pushed into the scan."""
+        return reduce(Column.__and__, self.parts(pickup, dropoff).values())
 
 
 DEFAULT_RULE = CleaningRule()
@@ -66,6 +67,25 @@ def clean_trips(trips: DataFrame, rule: CleaningRule = DEFAULT_RULE,
     return derived.select(*CLEAN_NAMES, *keep_extra)
 
 
+def rejected_trips(trips: DataFrame, rule: CleaningRule = DEFAULT_RULE) -> DataFrame:
+    """Every row that cleaning drops, once, with the names of all parts of the rule it fails."""
+    failed = F.array_compact(F.array(*[
+        F.when(~F.coalesce(part, F.lit(False)), F.lit(name)) for name, part in rule.parts().items()]))
+    return trips.withColumn("failed_rules", failed).where(F.size("failed_rules") > 0)
+
+
+def cleaning_reject_counts(rejects: DataFrame, rule: CleaningRule = DEFAULT_RULE) -> DataFrame:
+    """Per part of the rule: rows that fail it, rows that fail nothing else, and the latter's fares."""
+    alone = F.size("failed_rules") == 1
+    counts = rejects.select(F.explode("failed_rules").alias("rule"), alone.alias("alone"), "fare_amount").groupBy("rule").agg(
+        F.count("*").alias("failed_rows"), F.count_if("alone").alias("only_rows"),
+        F.sum(F.when(F.col("alone"), F.col("fare_amount").cast("decimal(18,2)"))).alias("only_fare"))
+    names = rejects.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in rule.parts()])).alias("rule"))
+    return names.join(counts, "rule", "left").select("rule", *[
+        F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+        for c, kind in (("failed_rows", "long"), ("only_rows", "long"), ("only_fare", "decimal(18,2)"))])
+
+
 def cleaning_retention(trips: DataFrame, rule: CleaningRule = DEFAULT_RULE) -> DataFrame:
     """rows_in, rows_out and pct_retained (1 decimal) in one aggregate."""
     agg = trips.agg(F.count(F.lit(1)).alias("rows_in"),

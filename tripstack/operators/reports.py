@@ -183,7 +183,12 @@ def sliced_pivot(enriched_derived: DataFrame, years=None, boroughs=None, payment
 
 def zone_report(derived: DataFrame, zones: DataFrame, zone: str, year_from: int = 2022,
                 year_to: int = 2024) -> DataFrame:
-    """Drill-down for every zone id carrying ``zone`` as its name.
+    """Drill-down for every zone id carrying ``zone`` as its name."""
+    return report_on_zones(derived, zones.where(F.col("zone") == F.lit(zone)), year_from, year_to)
+
+
+def report_on_zones(derived: DataFrame, zones: DataFrame, year_from: int = 2022, year_to: int = 2024) -> DataFrame:
+    """One row per given zone: revenue, trips, means, and the share of all trips' revenue.
 
     Per-id partial sums come from one aggregate over the year range; the
     grand total for the share is a window over those per-id rows.
@@ -196,8 +201,7 @@ def zone_report(derived: DataFrame, zones: DataFrame, zone: str, year_from: int
         F.sum(_micros("duration_min")).alias("_dur_s"), F.count("duration_min").alias("_dur_n"),
         F.sum(_money4("price_per_mile")).alias("_ppm_s"), F.count("price_per_mile").alias("_ppm_n"))
     total = rows.agg(F.sum(_money("fare_amount"))).first()[0] or 0
-    named = zones.where(F.col("zone") == F.lit(zone))
-    joined = named.join(per_id, F.col("zone_id") == F.col("PULocationID"), "left")
+    joined = zones.join(per_id, F.col("zone_id") == F.col("PULocationID"), "left")
     rev = F.coalesce(F.col("_rev"), F.lit(0))
     dur = F.when(F.col("_dur_n") > 0, cents_to_decimal(half_up_div(
         F.col("_dur_s") * 100, F.col("_dur_n") * MICROS_PER_MINUTE)))

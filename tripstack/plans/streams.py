@@ -62,3 +62,10 @@ def stream_file_validation(spark: SparkSession, tables_dir: str, out_dir: str |
     base = out_dir or run_dir(spark, "stream_validation")
     ts.file_validation(_stream(spark, tables_dir, max_files), f"{base}/out", f"{base}/checkpoint")
     return ts.file_validation_result(spark, f"{base}/out")
+
+
+def stream_warehouse_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    base = out_dir or run_dir(spark, "stream_warehouse")
+    ts.load_warehouse(_stream(spark, tables_dir, max_files), f"{base}/out", f"{base}/checkpoint")
+    return ts.warehouse_load_result(spark, f"{base}/out")

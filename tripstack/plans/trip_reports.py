@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.operators import explore, profile, reports
+from tripstack.operators.clean import cleaning_reject_counts, rejected_trips
 from tripstack.operators.clean import cleaning_retention as _retention
 from tripstack.plans import inputs
+from tripstack.session import run_dir
 
 
 
@@ -147,6 +149,28 @@ def zone_report(spark: SparkSession, tables_dir: str, zone: str | None = None,
     return reports.zone_report(derived, zones, zone, year_from, year_to)
 
 
+def zone_report_by_id(spark: SparkSession, tables_dir: str, zone_ids: list[int] | None = None,
+                      year_from: int = 2022, year_to: int = 2024) -> DataFrame:
+    """Drill-down for every zone, or for the given ids; zones that share a name stay separate."""
+    zones = inputs.zones(spark, tables_dir)
+    if zone_ids is not None:
+        zones = zones.where(F.col("zone_id").isin(list(zone_ids)))
+    return reports.report_on_zones(inputs.derived(spark, tables_dir), zones, year_from, year_to)
+
+
+def column_top_values(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The most frequent values of every raw trip column."""
+    return profile.column_top_values(inputs.trips(spark, tables_dir), top)
+
+
+def cleaning_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Why cleaning drops trips, per part of its rule; the dropped rows are kept in ``rejected_trips``."""
+    path = f"{out_dir or run_dir(spark, 'cleaning')}/rejected_trips"
+    rejects = rejected_trips(inputs.trips(spark, tables_dir))
+    rejects.write.mode("overwrite").parquet(path)
+    return cleaning_reject_counts(spark.read.schema(rejects.schema).parquet(path))
+
+
 def approx_tip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripstack.operators.approx import approx_tip_quantiles as _q
     return _q(inputs.clean(spark, tables_dir))

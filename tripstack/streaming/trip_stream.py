@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstack.functions.numeric import cents, cents_to_decimal, np_round
-from tripstack.operators.clean import DEFAULT_RULE
+from tripstack.operators.clean import DEFAULT_RULE, clean_trips
+from tripstack.operators.warehouse import build_fact, key_rejects, valid_keys_condition
 from tripstack.schemas import RAW_TRIP_NAMES
 from tripstack.sources.trips import conform_trip_columns
 
 BATCH_COLUMN = "batch_id"
 
+# Each micro-batch numbers its fact rows within 2^40 ids of its own.
+FACT_ID_BITS = 40
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -140,6 +144,42 @@ def hourly_pickups_result(spark: SparkSession, out_dir: str) -> DataFrame:
             .agg(F.sum("trips").cast("long").alias("trips")).orderBy("window_start", "PULocationID"))
 
 
+def load_warehouse(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Keep typed fact rows, rejected rows and counts per monthly file up to date with the stream.
+
+    Every micro-batch writes its own part of ``fact_trips``, ``quarantine``
+    and ``audit`` and replaces it if it is replayed, so a stop at any point
+    neither loses nor repeats a trip. Ids start anew in a range of their own
+    for each batch.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        clean = clean_trips(batch)
+        valid = F.coalesce(valid_keys_condition(), F.lit(False))
+        fact = build_fact(clean, start_id=batch_id << FACT_ID_BITS)
+        files = batch.groupBy("source_file").agg(F.count("*").alias("rows"))
+        kept = clean.groupBy("source_file").agg(
+            F.count("*").alias("clean_rows"), F.count_if(valid).alias("loaded_rows"),
+            F.sum(F.when(valid, F.col("fare_amount").cast("decimal(10,2)"))).alias("loaded_fare"))
+        for name, part in (("fact_trips", fact), ("quarantine", key_rejects(clean)),
+                           ("audit", files.join(kept, "source_file", "left"))):
+            part.write.mode("overwrite").parquet(f"{out_dir}/{name}/{BATCH_COLUMN}={batch_id}")
+        batch.unpersist()
+
+    rows = stream.drop("period", "layout_columns")
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write), available_now)
+
+
+def warehouse_load_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per monthly file: its rows, and how many were unclean, rejected and loaded."""
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    sums = spark.read.parquet(f"{out_dir}/audit").groupBy("source_file").agg(
+        F.sum("rows").alias("rows"), total("clean_rows").alias("clean"), total("loaded_rows").alias("loaded_rows"),
+        total("loaded_fare").cast("decimal(18,2)").alias("loaded_fare"))
+    return sums.select("source_file", "rows", (F.col("rows") - F.col("clean")).alias("unclean_rows"),
+                       (F.col("clean") - F.col("loaded_rows")).alias("rejected_rows"), "loaded_rows", "loaded_fare")
+
+
 def file_validation(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Row count, column count and missing total amounts of each file as it lands.
 
