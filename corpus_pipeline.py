@@ -20,16 +20,26 @@ from tripstack.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; texts without any letters go."""
-    found = docs.withColumn("_found", language_of("text", fit_languages(docs))["lang"])
+    """Set ``lang`` to the language found in the text; texts without any letters go.
+
+    Without a single labelled document there is nothing to learn from, and
+    all documents stay as they are.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = docs.withColumn("_found", language_of("text", model)["lang"])
     return found.where(F.col("_found") != UNDETERMINED).withColumn("lang", F.col("_found")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
+    """Keep the document with the smallest doc_id of each near-duplicate group.
+
+    Of rows with the same doc_id one stays; rows without a doc_id go.
+    """
     groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,18 @@ import corpus_pipeline
 from tests.llm.rows import PROSE, documents
 
 
+def test_empty_and_unlabelled_documents(spark):
+    docs = documents(spark, ["some words here", "123"], lang=None)
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == 2
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
 def test_stages_hand_on_documents(spark):
     texts = [" ".join(PROSE[i:] + PROSE[:i]) + f" number {i}" for i in range(0, 30, 3)]
     texts += [texts[0], None, "123 456", f"{texts[1]} password = hunter2secret"]
     docs = documents(spark, texts)
+    docs = docs.union(docs.where("doc_id < 3"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "").cache()
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
@@ -15,7 +23,7 @@ def test_stages_hand_on_documents(spark):
         if name == "language":
             assert ids == set(range(11)) | {13}
         if name == "near_duplicates":
-            assert 0 in ids and 10 not in ids
+            assert 0 in ids and 10 not in ids and docs.count() == len(ids)
         if name == "secrets":
             assert all("hunter2secret" not in r.text and len(r.text) == r.n_chars for r in docs.collect())
     assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()} == ids
