@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tripstack.llm.tables import written
 
 WORDS = r"[^\x20\x09-\x0D]+"
-ORDER_RANGE_BITS = 13
+#: The order's range in which a budget ends is found in steps: 256 ranges, then 256 within one of them.
+ORDER_RANGE_BITS = (8, 16)
 
 
 def word_count(text: str = "text") -> Column:
@@ -78,16 +79,18 @@ def mixing_plan(rows: DataFrame, path: list[str], weights: dict[tuple[str, ...],
     budgets = leaf_budgets(leaves, path, weights, share, max_epochs)
     plan = written(budgets.withColumn("epochs", F.floor(F.col("budget") / F.col("available")).cast("long"))
                    .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("available")), "mixing-budgets")
-    ordered = (rows.join(plan.select(*path, "epochs", "rest"), path)
-               .withColumn("order", _order(seed, "epochs", "doc_id"))
-               .withColumn("range", F.shiftright("order", 64 - ORDER_RANGE_BITS)))
+    inside = (rows.join(plan.select(*path, "epochs", "rest"), path)
+              .select(*path, "rest", "tokens", _order(seed, "epochs", "doc_id").alias("order"), F.lit(0).cast("long").alias("before")))
     along = W.partitionBy(*path).orderBy("range")
-    last_range = (ordered.groupBy(*path, "range", "rest").agg(F.sum("tokens").alias("tokens"))
-                  .withColumn("reached", F.sum("tokens").over(along))
-                  .withColumn("before", F.col("reached") - F.col("tokens"))
-                  .where("before <= rest and rest < reached").select(*path, "range", "before"))
-    inside = (ordered.join(written(last_range, "mixing-ranges"), [*path, "range"])
-              .withColumn("reached", F.col("before") + F.sum("tokens").over(W.partitionBy(*path).orderBy("order"))))
+    for bits in ORDER_RANGE_BITS:
+        inside = inside.withColumn("range", F.shiftright("order", 64 - bits))
+        last_range = (inside.groupBy(*path, "range", "rest", "before").agg(F.sum("tokens").alias("held"))
+                      .withColumn("reached", F.col("before") + F.sum("held").over(along))
+                      .withColumn("start", F.col("reached") - F.col("held"))
+                      .where("start <= rest and rest < reached").select(*path, "range", "start"))
+        inside = (inside.join(written(last_range, "mixing-ranges"), [*path, "range"])
+                  .select(*path, "rest", "tokens", "order", F.col("start").alias("before")))
+    inside = inside.withColumn("reached", F.col("before") + F.sum("tokens").over(W.partitionBy(*path).orderBy("order")))
     cuts = inside.where("reached > rest").groupBy(*path).agg(F.min("order").alias("cut"))
     return written(plan.join(cuts, path, "left").drop("rest"), "mixing-plan")
 
