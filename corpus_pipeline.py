@@ -16,6 +16,7 @@ from tripstack.llm.queries import MIX_WEIGHTS, mix_tree, token_ranks_file
 from tripstack.llm.secret_scan import redact_secrets
 from tripstack.llm.simhash import near_duplicate_groups
 from tripstack.llm.tables import written
+from tripstack.llm.text_arrays import use_small_batches
 from tripstack.sources.tables import read_table
 
 
@@ -25,6 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Without a single labelled document there is nothing to learn from, and
     all documents stay as they are.
     """
+    use_small_batches(spark)
     model = fit_languages(docs)
     if not model.languages:
         return docs
@@ -37,6 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows with the same doc_id one stays; rows without a doc_id go.
     """
+    use_small_batches(spark)
     groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
@@ -44,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
+    use_small_batches(spark)
     return (docs.withColumn("text", redact_secrets("text"))
             .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
@@ -59,6 +63,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences of 2048 tokens."""
+    use_small_batches(spark)
     return pack_documents(docs, token_ranks_file(), capacity=2048)
 
 

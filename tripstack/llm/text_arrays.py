@@ -7,8 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1_000_000
+BATCH_BYTES = "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let the session hand texts to Python in batches of about 4 MB instead of 64 MB.
+
+    Every worker and every Arrow buffer holds a few such batches at a time.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
