@@ -79,8 +79,9 @@ def mixing_plan(rows: DataFrame, path: list[str], weights: dict[tuple[str, ...],
     budgets = leaf_budgets(leaves, path, weights, share, max_epochs)
     plan = written(budgets.withColumn("epochs", F.floor(F.col("budget") / F.col("available")).cast("long"))
                    .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("available")), "mixing-budgets")
+    order = _order(seed, "epochs", "doc_id").alias("order")
     inside = (rows.join(plan.select(*path, "epochs", "rest"), path)
-              .select(*path, "rest", "tokens", _order(seed, "epochs", "doc_id").alias("order"), F.lit(0).cast("long").alias("before")))
+              .select(*path, "rest", "tokens", order, F.lit(0).cast("long").alias("before")))
     along = W.partitionBy(*path).orderBy("range")
     for bits in ORDER_RANGE_BITS:
         inside = inside.withColumn("range", F.shiftright("order", 64 - bits))

@@ -13,8 +13,6 @@ hold an anchor known elsewhere are hashed in full and compared.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -95,7 +93,8 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 20, doc_id: s
         sent = [(bucket, hashes[x].tobytes(), ids[x].tobytes()) for bucket, x in by_bucket(hashes, chunks)]
         return pa.table({"bucket": pa.array([s[0] for s in sent], pa.int32()),
                          "chunk": pa.array([key[0].as_py()] * len(sent), pa.int32()),
-                         "keys": pa.array([s[1] for s in sent], pa.binary()), "ids": pa.array([s[2] for s in sent], pa.binary())})
+                         "keys": pa.array([s[1] for s in sent], pa.binary()),
+                         "ids": pa.array([s[2] for s in sent], pa.binary())})
 
     def answer_later(rows: pa.Table) -> pa.Table:
         """For every chunk, the passages that another chunk has in an earlier document."""
@@ -117,11 +116,13 @@ def remove_repeated_passages(docs: DataFrame, passage_words: int = 20, doc_id: s
         keep = ~covered(start, start + passage_words, words.first[-1])
         kept = []
         for number, value in enumerate(rows.column("text")):
-            own, found = keep[words.first[number]:words.first[number + 1]], (value.as_py() or "").encode().split()
+            own = keep[words.first[number]:words.first[number + 1]]
+            found = (value.as_py() or "").encode().split()
             kept.append(b" ".join(found if own.all() else [w for w, k in zip(found, own.tolist()) if k]).decode())
         total = np.diff(words.first)
         removed = np.diff(np.concatenate([[0], np.cumsum(~keep)])[words.first])
-        return pa.table({"doc_id": rows.column("doc_id"), "n_words": total, "n_removed": removed, "kept_text": pa.array(kept, pa.string())})
+        return pa.table({"doc_id": rows.column("doc_id"), "n_words": total, "n_removed": removed,
+                         "kept_text": pa.array(kept, pa.string())})
 
     by_chunk = dealt.groupBy("chunk")
     shared = shared_keys(by_chunk.applyInArrow(send_anchors, KEYS))

@@ -69,7 +69,8 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     counted = lines.select(
         *others, F.size("_words").alias("n_words"), F.length(F.array_join("_words", "")).alias("word_chars"),
         F.length("_text").alias("_chars"), without(r"[#*$%&|<>]+").alias("n_symbols"),
-        without(r"\p{Lu}+").alias("_capitals"), without(r"[0-9]+").alias("_digits"), without(r"[.,;:!?()'\"-]+").alias("_marks"),
+        without(r"\p{Lu}+").alias("_capitals"), without(r"[0-9]+").alias("_digits"),
+        without(r"[.,;:!?()'\"-]+").alias("_marks"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
         F.filter(F.transform("_words", F.lower), lambda w: w.isin(*COMMON_WORDS)).alias("_common"),
         F.when(F.size("_words") >= WINDOW_WORDS, windows).otherwise(F.array().cast("array<long>")).alias("_windows"))
@@ -110,7 +111,8 @@ def language_references(measures: DataFrame, lang: str) -> DataFrame:
 
     return (measures.groupBy(lang).agg(summed("characters", 6).alias("characters"),
                                        summed("common", len(COMMON_WORDS) + 1).alias("common"))
-            .select(lang, _shares(F.col("characters")).alias("usual_characters"), _shares(F.col("common")).alias("usual_common")))
+            .select(lang, _shares(F.col("characters")).alias("usual_characters"),
+                    _shares(F.col("common")).alias("usual_common")))
 
 
 def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits(), doc_id: str = "doc_id",

@@ -145,11 +145,13 @@ def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc
         for bucket, at in by_bucket(segments.signature[first], chunks):
             own, length = first[at], size[at]
             place = np.repeat(segments.start[own] - (np.cumsum(length) - length), length) + np.arange(length.sum())
-            sent.append((bucket, segments.signature[own].tobytes(), ids[at].tobytes(), length.tobytes(), segments.loops[own].tobytes(),
-                         segments.content[own].tobytes(), segments.text[place].tobytes()))
-        columns = list(zip(*sent)) or [()] * 7
-        return pa.table({"bucket": pa.array(columns[0], pa.int32()), "chunk": pa.array([key[0].as_py()] * len(sent), pa.int32()),
-                         **{name: pa.array(x, pa.binary()) for name, x in zip(("keys", "ids", "sizes", "loops", "contents", "texts"), columns[1:])}})
+            sent.append((bucket, *(x.tobytes() for x in (
+                segments.signature[own], ids[at], length, segments.loops[own], segments.content[own], segments.text[place]))))
+        names = ("keys", "ids", "sizes", "loops", "contents", "texts")
+        buckets, *columns = list(zip(*sent)) or [()] * 7
+        return pa.table({"bucket": pa.array(buckets, pa.int32()),
+                         "chunk": pa.array([key[0].as_py()] * len(sent), pa.int32()),
+                         **{name: pa.array(x, pa.binary()) for name, x in zip(names, columns)}})
 
     def find_repeats(rows: pa.Table) -> pa.Table:
         """For every chunk, which strings of its segments occur earlier: content, first and last string."""
@@ -178,14 +180,16 @@ def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc
             suffixes = np.ascontiguousarray(windows[np.repeat(start[own], count) + nth]).view(f"S{span}").ravel()
             before = index.add(suffixes)
             opens = np.flatnonzero(before & ((nth == 0) | ~np.concatenate([[False], before[:-1]])))
-            closes = np.flatnonzero(before & (np.concatenate([nth[1:] == 0, [True]]) | ~np.concatenate([before[1:], [False]])))
+            ends = np.concatenate([nth[1:] == 0, [True]])
+            closes = np.flatnonzero(before & (ends | ~np.concatenate([before[1:], [False]])))
             found.append((np.repeat(own, count)[opens], nth[opens], nth[closes] + 1))
         segment, begin, end = map(np.concatenate, zip(*found))
         order = np.argsort(sender[segment], kind="stable")
         segment, begin, end = segment[order], begin[order], end[order]
         cuts = np.searchsorted(sender[segment], np.arange(len(rows) + 1))
         parts = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-        return pa.table({"chunk": rows.column("chunk"), "contents": parts(content[segment]), "begins": parts(begin), "ends": parts(end)})
+        return pa.table({"chunk": rows.column("chunk"), "contents": parts(content[segment]),
+                         "begins": parts(begin), "ends": parts(end)})
 
     def keep_bytes(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows = in_order(rows)
@@ -195,7 +199,8 @@ def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc
         again[first] = False
         start, count = segments.start[again], segments.count[again]
         removed = [(start, start + count + span - 1)]
-        for content, begin, end in zip(binaries(answers, "contents"), binaries(answers, "begins", np.int64), binaries(answers, "ends", np.int64)):
+        for content, begin, end in zip(binaries(answers, "contents"), binaries(answers, "begins", np.int64),
+                                       binaries(answers, "ends", np.int64)):
             at = segments.start[first[np.searchsorted(names, content)]]
             removed.append((at + begin, at + end + span - 1))
         gone = covered(*map(np.concatenate, zip(*removed)), len(segments.text))
@@ -210,7 +215,8 @@ def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc
     shared = shared_keys(by_chunk.applyInArrow(send_signatures, KEYS))
     sent = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
         send_segments, f"{KEYS}, ids binary, sizes binary, loops binary, contents binary, texts binary")
-    repeats = sent.groupBy("bucket").applyInArrow(find_repeats, "chunk int, contents binary, begins binary, ends binary").where("octet_length(contents) > 0")
+    repeats = sent.groupBy("bucket").applyInArrow(
+        find_repeats, "chunk int, contents binary, begins binary, ends binary").where("octet_length(contents) > 0")
     id_type = dealt.schema["doc_id"].dataType.simpleString()
     return by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(
         keep_bytes, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
