@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripstack.session import checkpointed
+
 LONG_MAX = (1 << 63) - 1
 BUCKET_BITS = 16
 # Boundary-bucket size per group below which rows are ranked exactly.
@@ -79,7 +81,7 @@ def flag_smallest(df: DataFrame, key: str, k_of_n: Callable[[Column], Column],
     state = (base.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n"))
              .select(*gcols, F.lit(0).cast("long").alias("_lo"), F.lit(LONG_MAX).cast("long").alias("_hi"),
                      F.least(F.greatest(k_of_n(F.col("_n")), F.lit(0)), F.col("_n")).cast("long").alias("_need"),
-                     F.col("_n").alias("_inside")).checkpoint())
+                     F.col("_n").alias("_inside")).transform(checkpointed))
     n_groups = state.count()
 
     def attach(frame: DataFrame, st: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def flag_smallest(df: DataFrame, key: str, k_of_n: Callable[[Column], Column],
             F.when(F.col("_b").isNotNull(), F.shiftleft(F.col("_b"), shift) + F.lit((1 << shift) - 1))
             .otherwise(F.col("_hi")).alias("_hi"),
             F.coalesce(F.col("_need2"), F.col("_need")).alias("_need"),
-            F.coalesce(F.col("_c"), F.col("_inside")).alias("_inside")).checkpoint())
+            F.coalesce(F.col("_c"), F.col("_inside")).alias("_inside")).transform(checkpointed))
     else:
         crowded = position is not None and state.where(F.col("_inside") > EXACT_RANK_ROWS).count() > 0
 
