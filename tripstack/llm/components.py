@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstack.session import checkpointed
+
 
 def _point_down(links: DataFrame) -> DataFrame:
     """Distinct links from the larger node to the smaller."""
@@ -38,9 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
-    links = _point_down(links).checkpoint()
+    links = _point_down(links).transform(checkpointed)
     before, now = None, state(links)
     while now[0] and before != now:
-        links = _attach_smaller(_attach_larger(links)).checkpoint()
+        links = _attach_smaller(_attach_larger(links)).transform(checkpointed)
         before, now = now, state(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

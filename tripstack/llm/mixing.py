@@ -21,6 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tripstack.llm.tables import written
+from tripstack.session import checkpointed
 
 WORDS = r"[^\x20\x09-\x0D]+"
 #: The order's range in which a budget ends is found in steps: 256 ranges, then 256 within one of them.
@@ -115,7 +116,7 @@ def mix_sources(docs: DataFrame, tree: dict[str, Column], weights: dict[tuple[st
     path = list(own)
     count = word_count() if tokens is None else tokens
     rows = (docs.select(*[value.alias(name) for name, value in own.items()], F.col(doc_id).alias("doc_id"),
-                        count.alias("tokens")).where("tokens > 0").checkpoint())
+                        count.alias("tokens")).where("tokens > 0").transform(checkpointed))
     plan = mixing_plan(rows, path, weights, share, max_epochs, seed).select(
         *path, F.col("epochs").alias("_mix_epochs"), F.col("cut").alias("_mix_cut"))
     chosen = F.filter(F.sequence(F.lit(0).cast("long"), F.col("_mix_epochs")),

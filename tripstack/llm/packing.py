@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tripstack.session import checkpointed
+
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
@@ -179,4 +181,4 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_i
     start = lambda at: F.when(at == 0, F.lit(0)).otherwise(size(F.col("pieces")[0]) + (at - 1) * capacity)
     described = F.transform("pieces", lambda ids, at: F.struct(
         at.alias("piece"), start(at).cast("long").alias("start"), size(ids).alias("length"), F.crc32(ids).alias("ids_crc32")))
-    return pack(cut.select("doc_id", F.inline(described)).checkpoint(), capacity, order=("doc_id", "piece", "ids_crc32"))
+    return pack(cut.select("doc_id", F.inline(described)).transform(checkpointed), capacity, order=("doc_id", "piece", "ids_crc32"))

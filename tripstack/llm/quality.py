@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.llm.tables import written
+from tripstack.session import checkpointed
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
@@ -126,7 +127,7 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits(), doc_
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(lang), F.lit("")).alias("lang"),
                        F.col(text).alias("text"))
-    measures = text_measures(rows).checkpoint()
+    measures = text_measures(rows).transform(checkpointed)
     usual = written(language_references(measures, "lang"), "language-references")
     compared = (measures.join(usual, "lang")
                 .withColumns({"characters": _shares(F.col("characters")), "common": _shares(F.col("common"))})

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstack.llm.components import connected_components
+from tripstack.session import checkpointed
 
 HASH_SEED = 42
 SMALL_BUCKET = 8
@@ -138,7 +139,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     only if nobody in it has one (NULL).
     """
     prints = (docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint"))
-              .checkpoint())
+              .transform(checkpointed))
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_links(nodes.select("fingerprint"), radius))
     linked = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(

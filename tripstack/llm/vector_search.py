@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tripstack.session import checkpointed
+
 QUERY_BLOCK = 1024
 SHARD = 8192
 MERGE_FAN_IN = 32
@@ -94,7 +96,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                     [pa.array(asked[row]), pa.array(found[column]), pa.array(scores[row, column].astype(np.int64)),
                      pa.array(np.full(len(row), tile["shard"], np.int64))], names=["query_id", "vec_id", "score", "shard"])
 
-    tiles = left.checkpoint().crossJoin(right.checkpoint())
+    tiles = left.transform(checkpointed).crossJoin(right.transform(checkpointed))
     lists = tiles.mapInArrow(search, "query_id long, vec_id long, score long, shard long")
     best_first = [F.desc("score"), F.asc("vec_id")]
     while shards > MERGE_FAN_IN:
