@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import PROSE, documents
 from tripstack.llm import chunks, suffix_dedup
@@ -58,8 +59,10 @@ def test_passages(spark, chunk_bytes):
     assert found == want
 
 
-def test_strings(spark, chunk_bytes, monkeypatch):
+@pytest.mark.parametrize("common_segments", [2000, 3])
+def test_strings(spark, chunk_bytes, monkeypatch, common_segments):
     monkeypatch.setattr(suffix_dedup, "BATCH_STRINGS", 500)
+    monkeypatch.setattr(suffix_dedup, "COMMON_SEGMENTS", common_segments)
     texts = odd_texts()
     data = [(t or "").encode() for t in texts]
     want = {}
@@ -70,6 +73,19 @@ def test_strings(spark, chunk_bytes, monkeypatch):
     assert found == want
 
 
+def test_a_line_in_many_surroundings_does_not_fill_one_task(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "COMMON_SEGMENTS", 50)
+    chooser = random.Random(12)
+    fresh = lambda: "".join(chooser.choices("abcdefghijklmnop ", k=150))
+    line, passage = " ".join(PROSE)[:53], " ".join(PROSE)[60:180]
+    docs = documents(spark, [fresh() + line + fresh() + passage + fresh() for _ in range(400)])
+    sent, _ = suffix_dedup.candidate_segments(chunks.in_chunks(docs, "doc_id", "text", 8), 100, 8)
+    loads = [r[0] for r in sent.groupBy("bucket").agg(F.sum(F.octet_length("contents") / 8)).collect()]
+    assert max(loads) < 400
+    removed = {r.doc_id: r.n_removed for r in remove_repeated_strings(docs, 100).collect()}
+    assert removed[0] == 0 and all(removed[i] >= 120 for i in range(1, 400))
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_strings])
 def test_rows_with_one_id_and_empty_tables(spark, remove):
     docs = documents(spark, [" ".join(PROSE)])

@@ -46,7 +46,7 @@ def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]
 
 
 def binaries(rows: pa.Table, name: str, dtype: type = np.uint64) -> list[np.ndarray]:
-    return [np.frombuffer(x, dtype) for x in rows.column(name).to_pylist()]
+    return [np.frombuffer(x, dtype) for x in rows.column(name).drop_null().to_pylist()]
 
 
 def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:

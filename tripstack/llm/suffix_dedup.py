@@ -12,6 +12,11 @@ batch gets a suffix array: the starts of all its strings in the order of the
 text that follows. It is scanned against the arrays of earlier batches; what
 is found there, or earlier in the batch, is a repeat. Arrays of equal size
 are merged, so a string is merged a logarithmic number of times.
+
+A line that many documents share in different surroundings gives a different
+segment in each, all with one signature. Such common signatures are split
+up: each of their strings is a segment of its own, with its hash as
+signature. Equal strings still meet, but the others spread over all tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from tripstack.llm.text_arrays import text_slices, utf8_bytes
 GRAM_BYTES = 24
 LONGEST_SEGMENT = 256
 BATCH_STRINGS = 65536
+#: Signatures with more different segments than this are split up.
+COMMON_SEGMENTS = 2000
 
 
 class SuffixArrays:
@@ -62,17 +69,18 @@ class Segments:
 
     ``start`` (in the chunk's bytes) and ``count`` of each run's strings, its
     ``signature``, a hash of its ``content``, whether its text ``loops`` (only
-    then can one of its strings repeat inside it), and its ``document``.
+    then can one of its strings repeat inside it), and its ``document``. Runs
+    with one of the ``common`` signatures (sorted) are split into their strings.
     """
 
-    def __init__(self, docs: pa.Table, span: int):
-        found = [self._runs(np.zeros(0, np.uint8), np.zeros(1, np.int64), span)]
+    def __init__(self, docs: pa.Table, span: int, common: np.ndarray = np.zeros(0, np.uint64)):
+        found = [self._runs(np.zeros(0, np.uint8), np.zeros(1, np.int64), span, common)]
         begins, texts = [np.zeros(1, np.int64)], [np.zeros(0, np.uint8)]
         done = 0
         for column in docs.column("text").chunks:
             for piece in text_slices(column):
                 data, begin = utf8_bytes(piece)
-                start, *others = self._runs(data, begin, span)
+                start, *others = self._runs(data, begin, span, common)
                 found.append((start + done, *others))
                 texts.append(data)
                 begins.append(begin[1:] + done)
@@ -82,7 +90,7 @@ class Segments:
         self.document = np.searchsorted(self.begins, self.start, side="right") - 1
 
     @staticmethod
-    def _runs(data: np.ndarray, begins: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    def _runs(data: np.ndarray, begins: np.ndarray, span: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
         if len(data) < span:
             return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, bool))
         stretches = Stretches(BYTE_VALUES[data])
@@ -105,34 +113,52 @@ class Segments:
         # A run goes on after its smallest gram has left only if that gram occurs again.
         leaving = np.concatenate([[0], np.cumsum(grams[:len(least)] == least)])
         loops = leaving[start + count - 1] > leaving[start]
-        return start, count, least[start], stretches.hashes(start, start + count + span - 1), loops
+        signature, split = least[start], is_in(least[start], common)
+        if split.any():
+            parts = np.where(split, count, 1)
+            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            start, count = np.repeat(start, parts) + nth, np.repeat(np.where(split, 1, count), parts)
+            signature, loops, split = (np.repeat(x, parts) for x in (signature, loops & ~split, split))
+        content = stretches.hashes(start, start + count + span - 1)
+        return start, count, np.where(split, content, signature), content, loops
 
 
-def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document without the bytes of strings that an earlier one holds, or it holds itself further up.
+def _common(answers: pa.Table) -> np.ndarray:
+    return np.sort(np.concatenate([np.zeros(0, np.uint64), *binaries(answers, "common")]))
 
-    A byte goes if it lies in any ``span`` bytes of the text's UTF-8 form
-    that also start earlier: in a document with a smaller doc_id, or before
-    in the same document. Strings are judged on the input. Columns: doc_id,
-    n_bytes, n_removed, n_spans (removed stretches; long) and kept (binary:
-    removal may cut a character in two).
 
-    NULL texts count as empty. Rows with the same doc_id count as one document
-    after the other, in the order of their texts.
-    """
-    if span < GRAM_BYTES:
-        raise ValueError(f"strings need at least {GRAM_BYTES} bytes")
-    chunks = chunk_count(docs, text)
-    dealt = in_chunks(docs, doc_id, text, chunks)
+def _answer_signatures(rows: pa.Table) -> pa.Table:
+    """For every chunk, which of its signatures other chunks have too, and which are common."""
+    keys = binaries(rows, "keys")
+    names, at, chunks = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    segments = np.bincount(at, np.concatenate(binaries(rows, "counts", np.uint32)))
+    chosen = lambda known: pa.array([own[is_in(own, known)].tobytes() for own in keys], pa.binary())
+    return pa.table({"chunk": rows.column("chunk"), "keys": chosen(names[chunks > 1]),
+                     "common": chosen(names[segments > COMMON_SEGMENTS])})
 
+
+def candidate_segments(dealt: DataFrame, span: int, chunks: int) -> tuple[DataFrame, DataFrame]:
+    """The segments that can hold a repeat, by the bucket that compares them, and each chunk's common signatures."""
     def send_signatures(key: tuple, rows: pa.Table) -> pa.Table:
         segments = Segments(in_order(rows), span)
-        return sent_keys(key[0].as_py(), segments.signature, chunks)
+        _, first = np.unique(segments.content, return_index=True)
+        names, counts = np.unique(segments.signature[first], return_counts=True)
+        sent = [(bucket, names[at].tobytes(), counts[at].astype(np.uint32).tobytes()) for bucket, at in by_bucket(names, chunks)]
+        return pa.table({"bucket": pa.array([s[0] for s in sent], pa.int32()),
+                         "chunk": pa.array([key[0].as_py()] * len(sent), pa.int32()),
+                         "keys": pa.array([s[1] for s in sent], pa.binary()),
+                         "counts": pa.array([s[2] for s in sent], pa.binary())})
+
+    def send_common_strings(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(answers):
+            return sent_keys(0, np.zeros(0, np.uint64), chunks)
+        split = Segments(in_order(rows), span, _common(answers))
+        return sent_keys(key[0].as_py(), split.signature[split.signature == split.content], chunks)
 
     def send_segments(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The first of equal segments, if it loops or its signature occurs in another chunk or a different segment."""
         rows = in_order(rows)
-        segments = Segments(rows, span)
+        segments = Segments(rows, span, _common(answers))
         _, first = np.unique(segments.content, return_index=True)
         first.sort()
         signature = segments.signature[first]
@@ -153,6 +179,33 @@ def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc
                          "chunk": pa.array([key[0].as_py()] * len(sent), pa.int32()),
                          **{name: pa.array(x, pa.binary()) for name, x in zip(names, columns)}})
 
+    by_chunk = dealt.groupBy("chunk")
+    answers = (by_chunk.applyInArrow(send_signatures, f"{KEYS}, counts binary").groupBy("bucket")
+               .applyInArrow(_answer_signatures, "chunk int, keys binary, common binary"))
+    common = answers.where("octet_length(common) > 0").select("chunk", "common")
+    strings = shared_keys(by_chunk.cogroup(common.groupBy("chunk")).applyInArrow(send_common_strings, KEYS))
+    known = answers.unionByName(strings, allowMissingColumns=True)
+    return by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(
+        send_segments, f"{KEYS}, ids binary, sizes binary, loops binary, contents binary, texts binary"), common
+
+
+def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every document without the bytes of strings that an earlier one holds, or it holds itself further up.
+
+    A byte goes if it lies in any ``span`` bytes of the text's UTF-8 form
+    that also start earlier: in a document with a smaller doc_id, or before
+    in the same document. Strings are judged on the input. Columns: doc_id,
+    n_bytes, n_removed, n_spans (removed stretches; long) and kept (binary:
+    removal may cut a character in two).
+
+    NULL texts count as empty. Rows with the same doc_id count as one document
+    after the other, in the order of their texts.
+    """
+    if span < GRAM_BYTES:
+        raise ValueError(f"strings need at least {GRAM_BYTES} bytes")
+    chunks = chunk_count(docs, text)
+    dealt = in_chunks(docs, doc_id, text, chunks)
+
     def find_repeats(rows: pa.Table) -> pa.Table:
         """For every chunk, which strings of its segments occur earlier: content, first and last string."""
         signature, content = (np.concatenate(binaries(rows, name)) for name in ("keys", "contents"))
@@ -193,7 +246,7 @@ def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc
 
     def keep_bytes(key: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows = in_order(rows)
-        segments = Segments(rows, span)
+        segments = Segments(rows, span, _common(answers))
         names, first, same = np.unique(segments.content, return_index=True, return_inverse=True)
         again = np.ones(len(segments.start), bool)
         again[first] = False
@@ -211,12 +264,10 @@ def remove_repeated_strings(docs: DataFrame, span: int = 100, doc_id: str = "doc
         return pa.table({"doc_id": rows.column("doc_id"), "n_bytes": np.diff(segments.begins), "n_removed": total(gone),
                          "n_spans": total(gone & ~previous), "kept": pa.array(kept, pa.binary())})
 
-    by_chunk = dealt.groupBy("chunk")
-    shared = shared_keys(by_chunk.applyInArrow(send_signatures, KEYS))
-    sent = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
-        send_segments, f"{KEYS}, ids binary, sizes binary, loops binary, contents binary, texts binary")
+    sent, common = candidate_segments(dealt, span, chunks)
     repeats = sent.groupBy("bucket").applyInArrow(
         find_repeats, "chunk int, contents binary, begins binary, ends binary").where("octet_length(contents) > 0")
     id_type = dealt.schema["doc_id"].dataType.simpleString()
-    return by_chunk.cogroup(repeats.groupBy("chunk")).applyInArrow(
+    answers = repeats.unionByName(common, allowMissingColumns=True)
+    return dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         keep_bytes, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
