@@ -51,7 +51,6 @@ def test_classes_are_packed_like_single_pieces():
 
 def test_tokens_equal_the_tokenizer_file(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = documents(spark, ODD_TEXTS).select(token_pieces("text", token_ranks_file(), 16)).collect()
     for text, row in zip(ODD_TEXTS, pieces):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]

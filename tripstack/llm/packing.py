@@ -29,27 +29,32 @@ from tripstack.session import checkpointed
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+#: A special token: one id, the first after the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
+
 @lru_cache(maxsize=2)
 def load_encoder(ranks_file: str) -> tiktoken.Encoding:
     """A byte-level BPE from a rank file: per line a token in base64 and its id."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(text: Column | str, ranks_file: str, capacity: int, end_id: int = 0) -> Column:
     """Token ids of each whole text plus ``end_id``, cut into pieces of at most ``capacity``.
 
     Each piece is binary: little-endian 32-bit ids. Only the first piece of a
-    longer text may be shorter. Special tokens' names are ordinary text. NULL
-    counts as empty: one piece holding ``end_id``.
+    longer text may be shorter. ``<|endoftext|>`` within a text is one token.
+    NULL counts as empty: one piece holding ``end_id``.
     """
     @F.arrow_udf("array<binary>")
     def cut(column: pa.Array) -> pa.Array:
         encoder = load_encoder(ranks_file)
 
         def pieces(text: str | None) -> list[bytes]:
-            ids = np.array([*encoder.encode_ordinary(text or ""), end_id], "<u4").tobytes()
+            ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4").tobytes()
             first = len(ids) % (4 * capacity) or 4 * capacity
             return [ids[:first], *(ids[at:at + 4 * capacity] for at in range(first, len(ids), 4 * capacity))]
 
