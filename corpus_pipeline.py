@@ -62,7 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences of 2048 tokens."""
+    """Place the documents' tokens in training sequences of 2048 tokens; each piece holds its token ids."""
     use_small_batches(spark)
     return pack_documents(docs, token_ranks_file(), capacity=2048)
 

@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -69,7 +68,7 @@ def test_documents_fill_sequences_without_gaps(spark):
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 32 and len(ends) == one_by_one([r.length for r in rows], 32)
-    assert {r.ids_crc32 for r in rows if r.doc_id == 0} == {zlib.crc32(bytes(4))}
+    assert {bytes(r.ids) for r in rows if r.doc_id == 0} == {bytes(4)} and all(len(r.ids) == 4 * r.length for r in rows)
     for r in rows:
         assert r.start == (0 if r.piece == 0 else min(x.length for x in rows if x.doc_id == r.doc_id and x.piece == 0) + 32 * (r.piece - 1))
     assert pack_documents(docs.limit(0), token_ranks_file()).count() == 0

@@ -1,7 +1,11 @@
 """The corpus pipeline over made-up documents."""
 
+import numpy as np
+
 import corpus_pipeline
 from tests.llm.rows import PROSE, documents
+from tripstack.llm.packing import load_encoder
+from tripstack.llm.queries import token_ranks_file
 
 
 def test_empty_and_unlabelled_documents(spark):
@@ -11,6 +15,12 @@ def test_empty_and_unlabelled_documents(spark):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_pack_writes_the_tokens(spark):
+    rows = corpus_pipeline.pack(spark, documents(spark, PROSE), "").collect()
+    found = {r.doc_id: load_encoder(token_ranks_file()).decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in rows}
+    assert found == dict(enumerate(PROSE))
+
+
 def test_stages_hand_on_documents(spark):
     texts = [" ".join(PROSE[i:] + PROSE[:i]) + f" number {i}" for i in range(0, 30, 3)]
     texts += [texts[0], None, "123 456", f"{texts[1]} password = hunter2secret"]

@@ -177,13 +177,13 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 2048, end_i
     """Place every document's token pieces in sequences of ``capacity`` tokens.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens
-    before it), ``length``, ``ids_crc32`` (of the piece's little-endian 32-bit
-    ids), ``sequence_id`` and ``offset``. Rows with the same doc_id are packed
-    one by one.
+    before it), ``length``, ``ids`` (binary: the piece's tokens as little-endian
+    32-bit ids), ``sequence_id`` and ``offset``. Rows with the same doc_id are
+    packed one by one.
     """
     cut = docs.select(F.col(doc_id).alias("doc_id"), token_pieces(text, ranks_file, capacity, end_id).alias("pieces"))
     size = lambda ids: F.shiftright(F.octet_length(ids), 2).cast("long")
     start = lambda at: F.when(at == 0, F.lit(0)).otherwise(size(F.col("pieces")[0]) + (at - 1) * capacity)
     described = F.transform("pieces", lambda ids, at: F.struct(
-        at.alias("piece"), start(at).cast("long").alias("start"), size(ids).alias("length"), F.crc32(ids).alias("ids_crc32")))
-    return pack(cut.select("doc_id", F.inline(described)).transform(checkpointed), capacity, order=("doc_id", "piece", "ids_crc32"))
+        at.alias("piece"), start(at).cast("long").alias("start"), size(ids).alias("length"), ids.alias("ids")))
+    return pack(cut.select("doc_id", F.inline(described)).transform(checkpointed), capacity, order=("doc_id", "piece", "ids"))

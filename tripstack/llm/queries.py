@@ -82,8 +82,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document's tokens in training sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), token_ranks_file(), capacity=2048)
+    """Place of every document's tokens in training sequences of 2048 tokens, with a checksum of the ids."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), token_ranks_file(), capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
