@@ -14,7 +14,7 @@ from tripstack.llm.mixing import mix_sources
 from tripstack.llm.packing import pack_documents
 from tripstack.llm.queries import MIX_WEIGHTS, mix_tree, token_ranks_file
 from tripstack.llm.secret_scan import redact_secrets
-from tripstack.llm.simhash import near_duplicate_groups
+from tripstack.llm.simhash import one_of_each_group
 from tripstack.llm.tables import written
 from tripstack.llm.text_arrays import use_small_batches
 from tripstack.sources.tables import read_table
@@ -35,14 +35,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
-
-    Of rows with the same doc_id one stays; rows without a doc_id go.
-    """
+    """Keep one document of each near-duplicate group, the one with the smallest doc_id if any has one."""
     use_small_batches(spark)
-    groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return one_of_each_group(docs, shingle_words=4, radius=4)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

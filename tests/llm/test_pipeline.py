@@ -15,6 +15,14 @@ def test_empty_and_unlabelled_documents(spark):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    copied, alone, other, unnamed = (" ".join(PROSE[i::4] * 3) for i in range(4))
+    rows = [(1, copied), (2, copied), (2, alone), (2, other), (None, unnamed), (None, unnamed), (None, copied)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], documents(spark, [""]).schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, copied), (2, alone), (2, other), (0, unnamed)])
+
+
 def test_pack_writes_the_tokens(spark):
     rows = corpus_pipeline.pack(spark, documents(spark, PROSE), "").collect()
     found = {r.doc_id: load_encoder(token_ranks_file()).decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in rows}

@@ -127,6 +127,29 @@ def near_links(prints: DataFrame, radius: int = 4) -> DataFrame:
             .mapInArrow(links, "a long, b long").distinct())
 
 
+def _with_roots(nodes: DataFrame, radius: int) -> DataFrame:
+    """``nodes`` (one row per ``fingerprint``) with the ``root`` that all fingerprints of a group share."""
+    roots = connected_components(near_links(nodes.select("fingerprint"), radius))
+    return (nodes.join(roots, nodes.fingerprint == roots.node, "left")
+            .select(*nodes.columns, F.coalesce("root", "fingerprint").alias("root")))
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
+                      doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each near-duplicate group: the smallest doc_id, then the smallest hash of the text.
+
+    Rows without a doc_id stay only where nobody in their group has one.
+    Different texts with the same doc_id are judged by their texts alone.
+    """
+    rows = docs.withColumns({"_fingerprint": simhash(text, shingle_words),
+                             "_row": F.monotonically_increasing_id()}).transform(checkpointed)
+    order = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"),
+                     F.xxhash64(text).alias("content"), F.col("_row").alias("row"))
+    nodes = rows.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(order).alias("best"))
+    kept = _with_roots(nodes, radius).groupBy("root").agg(F.min("best").alias("best")).select(F.col("best.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` (long) and ``component_id``.
@@ -141,9 +164,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     prints = (docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint"))
               .transform(checkpointed))
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(nodes.select("fingerprint"), radius))
-    linked = nodes.join(roots, nodes.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    linked = _with_roots(nodes, radius)
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = linked.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
