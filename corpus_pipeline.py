@@ -48,12 +48,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources reach their target weights.
+    """Repeat documents so that domains, languages and sources reach their target weights.
 
-    The mix takes 80 % of the tokens left. Duplicates were removed before, so
-    no document is used twice.
+    The mix has 1.6 times the tokens left. That is enough for the sources with
+    the most text for their weight to be used whole; the smallest are used up
+    to eight times.
     """
-    return mix_sources(docs, mix_tree(), MIX_WEIGHTS, share=0.8, max_epochs=1).select(docs.columns)
+    return mix_sources(docs, mix_tree(), MIX_WEIGHTS, share=1.6, max_epochs=8).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus pipeline over made-up documents."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tests.llm.rows import PROSE, documents
@@ -23,6 +24,19 @@ def test_one_of_each_group_stays_whatever_its_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, copied), (2, alone), (2, other), (0, unnamed)])
 
 
+def test_mix_reaches_the_weights_and_keeps_every_document(spark):
+    sizes = {("src1", "en"): 60, ("src1", "de"): 14, ("src1", "fr"): 16, ("src1", "es"): 10,
+             ("web", "en"): 186, ("web", "de"): 46, ("web", "fr"): 43, ("web", "es"): 26}
+    rows = [(source, lang) for (source, lang), n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, "one two three", lang, source, 13) for i, (source, lang) in enumerate(rows)],
+                                 documents(spark, [""]).schema)
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    curated = [r for r in mixed if r.source == "src1"]
+    assert len(curated) / len(mixed) == pytest.approx(0.4, abs=0.02)
+    assert sum(r.lang == "en" for r in curated) / len(curated) == pytest.approx(0.4, abs=0.02)
+    assert {r.doc_id for r in mixed} == set(range(len(rows)))
+
+
 def test_pack_writes_the_tokens(spark):
     rows = corpus_pipeline.pack(spark, documents(spark, PROSE), "").collect()
     found = {r.doc_id: load_encoder(token_ranks_file()).decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in rows}
