@@ -36,6 +36,14 @@ def test_verdicts(spark):
     assert [(rows[i].base_failed, rows[i].kept) for i in range(20, 24)] == [(False, False), (True, False), (True, False), (True, False)]
 
 
+def test_word_lists_fail_beside_prose(spark):
+    prose = [" ".join(PROSE[i:] + PROSE[:i] + PROSE[i::2] + ["the", "end", "of", "it"]) for i in range(20)]
+    words = [a + b for a in ("harbour", "quiet", "pale", "boats", "slowly", "pier", "tide", "hour") for b in PROSE[1:9]]
+    rows = {r.doc_id: r for r in judge_quality(documents(spark, [*prose, " ".join(words)])).collect()}
+    assert all(rows[i].kept for i in range(20))
+    assert not rows[20].base_failed and rows[20].word_distance < 0.45 and not rows[20].kept
+
+
 @pytest.mark.parametrize("lang", [None, "en"])
 def test_short_texts_are_not_compared(spark, lang):
     docs = documents(spark, ["$$$ " * 3 + " ".join(PROSE[:20])] + [" ".join(PROSE)] * 5, lang=lang)

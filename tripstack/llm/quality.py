@@ -5,7 +5,9 @@ words by common word (function words of several languages, and all others).
 All texts of a language together give that language's reference. A text
 whose histogram is far from the reference, by Jensen-Shannon distance, isn't
 normal prose: tables, code, boilerplate, word lists. Short texts vary by
-chance, so the comparison needs a minimum length.
+chance, so the comparison needs a minimum length. How far words may differ
+depends on the language's own texts: one with few common words fails if its
+distance is an outlier among them.
 
 Everything is a Spark expression over one row's text; only the references
 are aggregated.
@@ -35,7 +37,10 @@ COMMON_WORDS = ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it",
 class QualityLimits:
     """A text fails with fewer words, a larger share of repeated words, or a larger distance (0 to 1) from its language.
 
-    Distances count only from ``compared_words`` words on.
+    Distances count only from ``compared_words`` words on. A text with less than
+    ``least_common`` of its language's usual share of common words also fails
+    if its word distance lies more than ``word_spread`` interquartile ranges
+    above the upper quartile of its language.
     """
 
     min_words: int = 20
@@ -43,6 +48,8 @@ class QualityLimits:
     compared_words: int = 50
     max_character_distance: float = 0.3
     max_word_distance: float = 0.45
+    least_common: float = 0.5
+    word_spread: float = 1.5
 
 
 def _repeated_words(order: str) -> Column:
@@ -135,8 +142,15 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits(), doc_
                               "word_distance": jensen_shannon("common", "usual_common")}))
     failed = ((F.col("n_words") < limits.min_words)
               | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * F.col("n_words")))
-    unusual = (F.col("n_words") >= limits.compared_words) & (
-        (F.col("character_distance") > limits.max_character_distance) | (F.col("word_distance") > limits.max_word_distance))
-    return compared.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    long_enough = F.col("n_words") >= limits.compared_words
+    quartile = F.percentile_approx("word_distance", [0.25, 0.75], 1000)
+    outliers = written(compared.where(long_enough & ~failed).groupBy("lang").agg(quartile.alias("q")).select(
+        "lang", (F.col("q")[1] + limits.word_spread * (F.col("q")[1] - F.col("q")[0])).alias("word_limit")), "word-limits")
+    common_share = lambda name: 1 - F.element_at(name, -1)
+    few_common = common_share("common") < limits.least_common * common_share("usual_common")
+    unusual = long_enough & (
+        (F.col("character_distance") > limits.max_character_distance) | (F.col("word_distance") > limits.max_word_distance)
+        | (few_common & F.coalesce(F.col("word_distance") > F.col("word_limit"), F.lit(False))))
+    return compared.join(outliers, "lang", "left").select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            failed.alias("base_failed"), (~failed & ~unusual).alias("kept"),
                            "character_distance", "word_distance")
