@@ -2,10 +2,12 @@ import os
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import documents
-from tripstack.llm.packing import OpenCapacities, best_fit_decreasing, pack_documents, token_pieces
+from tripstack.llm import packing
+from tripstack.llm.packing import OpenCapacities, best_fit_decreasing, exact_fits, load_encoder, pack_documents, token_pieces
 from tripstack.llm.queries import token_ranks_file
 
 ODD_TEXTS = [None, "", " ", "it's  two\n\nlines \t", "<|endoftext|> naïve 東京 🎉🎉 Ω≈ç \x00 ​", "aaaaaaa" * 99, "1234567 $$$ ...\r\n"]
@@ -48,17 +50,35 @@ def test_classes_are_packed_like_single_pieces():
         assert max(ends.values()) <= capacity and len(ends) == one_by_one(lengths, capacity)
 
 
-def test_tokens_equal_the_tokenizer_file(spark):
+@pytest.mark.parametrize("capacity", [7, 10, 64])
+def test_exact_fits_leave_the_number_of_sequences_as_it_is(capacity):
+    chooser = random.Random(capacity)
+    for _ in range(300):
+        lengths = [chooser.randint(1, capacity) for _ in range(chooser.choice([1, 9, 200]))]
+        fits, sequence, offset = exact_fits(np.array(lengths), capacity)
+        filled = {}
+        for length, fit, at, begin in sorted(zip(lengths, fits, sequence, offset), key=lambda x: x[3]):
+            if fit:
+                assert begin == filled.get(at, 0)
+                filled[at] = begin + length
+        assert set(filled.values()) <= {capacity}
+        rest = [length for length, fit in zip(lengths, fits) if not fit]
+        assert len(filled) + one_by_one(rest, capacity) == one_by_one(lengths, capacity)
+
+
+def test_tokens_equal_the_tokenizer_file():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = documents(spark, ODD_TEXTS).select(token_pieces("text", token_ranks_file(), 16)).collect()
-    for text, row in zip(ODD_TEXTS, pieces):
+    for text in ODD_TEXTS:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
-        sizes = [len(p) // 4 for p in row[0]]
-        assert np.frombuffer(b"".join(row[0]), "<u4").tolist() == ids
+        pieces = token_pieces(text, load_encoder(token_ranks_file()), 16)
+        sizes = [len(p) // 4 for p in pieces]
+        assert np.frombuffer(b"".join(pieces), "<u4").tolist() == ids
         assert set(sizes[1:]) <= {16} and 0 < sizes[0] <= 16
 
 
-def test_documents_fill_sequences_without_gaps(spark):
+@pytest.mark.parametrize("block_tokens", [2_000_000, 150])
+def test_documents_fill_sequences_without_gaps(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", block_tokens)
     chooser = random.Random(4)
     texts = ODD_TEXTS + [" ".join(chooser.choices(["sea", "harbour", "x"], k=chooser.randint(1, 90))) for _ in range(120)]
     docs = documents(spark, texts)
