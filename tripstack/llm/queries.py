@@ -7,11 +7,14 @@ for all rows.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstack.llm.filter_audit import audit_filters
 from tripstack.llm.language_id import fit_languages, language_of
+from tripstack.llm.merkle import folded, merkle_manifest, record_digest
 from tripstack.llm.mixing import mix_sources
 from tripstack.llm.packing import pack_documents
 from tripstack.llm.passage_dedup import remove_repeated_passages
@@ -19,6 +22,7 @@ from tripstack.llm.quality import judge_quality
 from tripstack.llm.secret_scan import secret_spans
 from tripstack.llm.simhash import near_duplicate_groups
 from tripstack.llm.suffix_dedup import remove_repeated_strings
+from tripstack.llm.toxicity import fit_toxicity, toxicity
 from tripstack.llm.url_filter import UrlRule, filter_urls
 from tripstack.llm.vector_search import exact_top_k, quantized
 from tripstack.sources.tables import read_table
@@ -116,3 +120,34 @@ def document_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without strings of 100 bytes that occur earlier, as counts and a digest."""
     kept = remove_repeated_strings(read_table(spark, tables_dir, "documents"), span=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests and proof of every document, and whether the proof holds for the text at hand.
+
+    To show that changes are noticed, about every fifth document is checked
+    with its text in small letters.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    values = ("doc_id", "source", "lang", "n_chars", "text")
+    small = F.translate("text", ascii_uppercase, ascii_lowercase)
+    at_hand = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, record_digest(*values[:-1], small))
+    proved = merkle_manifest(docs.withColumn("at_hand", at_hand), values, carried=("at_hand",))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    found = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                          folded(F.coalesce("at_hand", "leaf"), "proof").alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, step by step in all 120 orders."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
