@@ -217,6 +217,23 @@ def report_on_zones(derived: DataFrame, zones: DataFrame, year_from: int = 2022,
     ).orderBy("zone_id")
 
 
+def pivot_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and fare revenue by pickup borough, pickup year and payment type, with every subtotal.
+
+    A column that is totalled is NULL and its flag (all_boroughs, all_years,
+    all_payment_types) true; a missing value is NULL with a false flag. The
+    subtotals are made from the sums per zone, not from trips.
+    """
+    keys = ["pickup_borough", "year", "payment_type"]
+    per_zone = trips.groupBy("PULocationID", F.year("tpep_pickup_datetime").alias("year"), "payment_type").agg(
+        F.count("*").alias("trips"), F.sum(_money("fare_amount")).alias("cents"))
+    named = enrich_zones(per_zone.withColumn("DOLocationID", F.lit(None).cast("long")), zones)
+    flags = [F.grouping(key).cast("boolean").alias(flag) for key, flag in zip(keys, ("all_boroughs", "all_years", "all_payment_types"))]
+    totals = named.cube(*keys).agg(*flags, F.sum("trips").alias("trips"), F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
+    return totals.where("trips IS NOT NULL").select(
+        *keys, "all_boroughs", "all_years", "all_payment_types", "trips", cents_to_decimal(F.col("cents")).alias("revenue"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the reports (default parameters).
 
@@ -257,6 +274,12 @@ def _reports_sql() -> dict[str, str]:
         f"{rev} AS fare_sum, {mean2('fare_amount')} AS fare_mean FROM trips WHERE coalesce({t}, false)"
         for n, t in DEFAULT_CONDITIONS)
     out["conditional_totals"] = base + conds
+    keys = "pickup_borough, year, payment_type"
+    flags = ", ".join(f"grouping({k}) = 1 AS {flag}" for k, flag in zip(
+        keys.split(", "), ("all_boroughs", "all_years", "all_payment_types")))
+    out["pivot_subtotals"] = base + (
+        f"SELECT {keys}, {flags}, CAST(count(*) AS BIGINT) AS trips, {rev} AS revenue "
+        f"FROM enriched GROUP BY CUBE ({keys}) HAVING count(*) > 0")
     out["enrich_zones"] = base + (
         "SELECT source_file, tpep_pickup_datetime, PULocationID, DOLocationID, fare_amount, tip_amount, "
         "pickup_zone, pickup_borough, dropoff_zone, dropoff_borough FROM enriched")
@@ -312,6 +335,7 @@ _SQL = _reports_sql()
 QUALITY_FINDINGS_SQL = _SQL["quality_findings"]
 CONDITIONAL_TOTALS_SQL = _SQL["conditional_totals"]
 ENRICH_ZONES_SQL = _SQL["enrich_zones"]
+PIVOT_SUBTOTALS_SQL = _SQL["pivot_subtotals"]
 ZONE_REVERSE_LOOKUP_SQL = _SQL["zone_reverse_lookup"]
 BOROUGH_SUMMARY_SQL = _SQL["borough_summary"]
 HOURLY_DEMAND_SQL = _SQL["hourly_demand"]

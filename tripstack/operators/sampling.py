@@ -150,7 +150,7 @@ def sample_per_group(df: DataFrame, row_key: str, groups: Sequence[str], *, limi
     k = _k_at_most(limit) if limit is not None else _k_exact_round(frac)
     keyed, position = _keyed(df, row_key, seed, salt)
     flagged = flag_smallest(keyed, "_skey", k, groups, tiebreak, "_take", position)
-    return flagged.where("_take").drop("_take", "_skey")
+    return flagged.where("_take").select(df.columns)
 
 
 def split_test(df: DataFrame, row_key: str, test_frac: float = 0.2, seed: int = 42,

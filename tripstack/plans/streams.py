@@ -11,7 +11,9 @@ the files of a micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from tripstack.schemas import RAW_TRIP_COLUMNS, struct_of
 from tripstack.session import run_dir
 from tripstack.sources import files
 from tripstack.sources.tables import TRIP_TABLES, table_path
@@ -40,7 +42,8 @@ def trip_file_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
                             max_files: int | None = None) -> DataFrame:
     base = out_dir or run_dir(spark, "stream_ingest")
     ts.ingest_raw(_stream(spark, tables_dir, max_files), f"{base}/trips", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/trips").select(*ts.RAW_TRIP_NAMES, "source_file", "period")
+    schema = struct_of([*RAW_TRIP_COLUMNS, ("source_file", T.StringType()), ("period", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{base}/trips")
 
 
 def stream_revenue_by_pickup_month(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

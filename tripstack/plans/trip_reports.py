@@ -184,3 +184,7 @@ def approx_route_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_row_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean trips and revenue per pickup month, and the part delivered in later files."""
     return profile.late_row_impact(inputs.clean(spark, tables_dir))
+
+
+def pivot_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.pivot_subtotals(inputs.trips(spark, tables_dir), inputs.zones(spark, tables_dir))

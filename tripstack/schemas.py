@@ -95,6 +95,7 @@ FACT_COLUMNS: list[tuple[str, T.DataType]] = [
     ("price_per_mile", T.DecimalType(12, 4)),
 ]
 FACT_NAMES = [name for name, _ in FACT_COLUMNS]
+FACT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FACT_COLUMNS])
 
 # The nine model features, in the order the model sees them, and the label.
 ML_FEATURES = [
