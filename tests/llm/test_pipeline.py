@@ -37,6 +37,14 @@ def test_mix_reaches_the_weights_and_keeps_every_document(spark):
     assert {r.doc_id for r in mixed} == set(range(len(rows)))
 
 
+def test_mix_keeps_every_document_of_an_outsized_source(spark):
+    rows = [("web", 300), ("src1", 3), ("src2", 1)]
+    docs = spark.createDataFrame([(i, "one two three", "en", source, 13) for i, source in enumerate(s for s, n in rows for _ in range(n))],
+                                 documents(spark, [""]).schema)
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert {r.doc_id for r in mixed} == set(range(304)) and 304 < len(mixed) <= 304 * 1.6
+
+
 def test_pack_writes_the_tokens(spark):
     rows = corpus_pipeline.pack(spark, documents(spark, PROSE), "").collect()
     found = {r.doc_id: load_encoder(token_ranks_file()).decode(np.frombuffer(r.ids, "<u4")[:-1].tolist()) for r in rows}

@@ -30,6 +30,37 @@ def test_entropy_finds_noise_and_lets_ordinary_strings_through():
         assert find_secrets(fine) == [], fine
 
 
+def test_letters_in_random_case_are_noise_but_words_are_not():
+    assert find_secrets("key qZRktPXvlTWMbsyCNdfHjgALe") == [("entropy", 4, 29)]
+    for fine in ("getElementsByTagNameAndClassName", "docs/USA/LongRoadToTheHarbour/index", "a-b-c-d-e-f-g-h-i-j-k-l-m", "internationalisation_of_XML"):
+        assert find_secrets(fine) == [], fine
+
+
+def test_noise_beside_a_known_key_is_found():
+    key = "AKIA" + "Q7" * 10
+    assert find_secrets(f"{key}/{NOISE}") == [("access", 0, 24), ("entropy", 24, 53)]
+    assert find_secrets(f"{NOISE}/{key}/{NOISE}") == [("entropy", 0, 29), ("access", 29, 53), ("entropy", 53, 82)]
+    assert find_secrets(f"name={key}") == [("access", 5, 29)]
+
+
+def test_long_hex_is_found_whatever_the_window():
+    assert find_secrets("0a1b" * 6, EntropyLimits(window=32)) == [("hex", 0, 24)]
+
+
+def test_patterns_equal_plain_searches():
+    """Against each pattern on its own, over made-up pieces of credentials."""
+    import re
+    chooser = random.Random(9)
+    pieces = ["password", "API_KEY", "token", "'", '"', " ", ":", "=", "AKIA", "Q7Z1" * 5, "0a1b" * 6, "secret", "abc", "x-y.z", "é", "\n"]
+    assign = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    for _ in range(3000):
+        text = "".join(chooser.choices(pieces, k=chooser.randint(1, 14)))
+        want = [("assign", *m.span()) for m in re.finditer(assign, text, re.ASCII) if len(m[1]) >= 6]
+        want += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert sorted(s for s in find_secrets(text) if s[0] != "entropy") == sorted(want), text
+
+
 def test_window_counts_equal_a_fresh_count():
     from collections import Counter
     from math import log2

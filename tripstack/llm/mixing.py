@@ -71,13 +71,14 @@ def _order(seed: int, epoch: str, doc_id: str) -> Column:
 
 
 def mixing_plan(rows: DataFrame, path: list[str], weights: dict[tuple[str, ...], float],
-                share: float, max_epochs: int, seed: int) -> DataFrame:
+                share: float, max_epochs: int, seed: int, min_epochs: int = 0) -> DataFrame:
     """One row per leaf: available tokens, budget, whole epochs, and where the last epoch ends.
 
     ``rows`` holds the path columns, ``doc_id`` and ``tokens``.
     """
     leaves = written(rows.groupBy(*path).agg(F.sum("tokens").alias("available")), "mixing-leaves")
     budgets = leaf_budgets(leaves, path, weights, share, max_epochs)
+    budgets = budgets.withColumn("budget", F.greatest("budget", F.col("available") * F.lit(float(min_epochs))))
     plan = written(budgets.withColumn("epochs", F.floor(F.col("budget") / F.col("available")).cast("long"))
                    .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("available")), "mixing-budgets")
     order = _order(seed, "epochs", "doc_id").alias("order")
@@ -99,16 +100,18 @@ def mixing_plan(rows: DataFrame, path: list[str], weights: dict[tuple[str, ...],
 
 def mix_sources(docs: DataFrame, tree: dict[str, Column], weights: dict[tuple[str, ...], float],
                 share: float, max_epochs: int = 1, seed: int = 7, tokens: Column | None = None,
-                doc_id: str = "doc_id") -> DataFrame:
+                doc_id: str = "doc_id", min_epochs: int = 0) -> DataFrame:
     """The chosen documents, all columns kept, once per ``epoch`` (from 0) in which they are used.
 
     ``tree`` names the levels from the top and gives an expression for each;
     NULL is a node of its own called ``unknown``. ``weights`` maps a path of
     names to its weight among its siblings; the others weigh 1, and a weight
     of 0 leaves a branch out. ``share`` is the total budget as a share of all
-    tokens; ``tokens`` counts a row's tokens (words by default).
+    tokens; ``tokens`` counts a row's tokens (words by default). With
+    ``min_epochs`` every leaf of a weight above 0 is used so often at least,
+    even beyond its budget: 1 keeps every document.
 
-    A leaf never exceeds its budget. Rows without tokens are left out. Rows
+    Otherwise a leaf never exceeds its budget. Rows without tokens are left out. Rows
     with the same doc_id are chosen together. A column named ``epoch`` is
     replaced. An empty table gives an empty result.
     """
@@ -117,7 +120,7 @@ def mix_sources(docs: DataFrame, tree: dict[str, Column], weights: dict[tuple[st
     count = word_count() if tokens is None else tokens
     rows = (docs.select(*[value.alias(name) for name, value in own.items()], F.col(doc_id).alias("doc_id"),
                         count.alias("tokens")).where("tokens > 0").transform(checkpointed))
-    plan = mixing_plan(rows, path, weights, share, max_epochs, seed).select(
+    plan = mixing_plan(rows, path, weights, share, max_epochs, seed, min_epochs).select(
         *path, F.col("epochs").alias("_mix_epochs"), F.col("cut").alias("_mix_cut"))
     chosen = F.filter(F.sequence(F.lit(0).cast("long"), F.col("_mix_epochs")),
                       lambda e: (e < F.col("_mix_epochs")) | F.coalesce(F.col("_mix_order") < F.col("_mix_cut"), F.lit(False)))

@@ -39,10 +39,12 @@ class EntropyLimits:
     base64: float = 3.8
 
 
+#: Words run together, each with one capital at most but for one abbreviation. Letters in random case rarely fit.
+NAME = r"[a-z]*+(?:[A-Z][a-z]++)*+[A-Z]*+(?:[a-z]++(?:[A-Z][a-z]++)*+)?+"
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
     r"[0-9_=+/-]+",                                         # numbers, dates, rulers
-    r"[A-Za-z_=+/-]+",                                      # words joined by separators, paths
+    rf"(?:{NAME}[_=+/-]++)*+{NAME}",                        # words joined by separators, paths
     r"(?i).{0,40}(example|sample|dummy|placeholder|changeme|redacted).{0,40}",
     r"(?i).{0,40}(abcdefghij|0123456789).{0,40}",           # alphabets
     r"([A-Za-z]+[_/-]+|[0-9]+[_/-]+)+([A-Za-z]+|[0-9]+)",     # names and numbers joined by separators
@@ -86,28 +88,34 @@ def find_secrets(text: str | None, limits: EntropyLimits = EntropyLimits(),
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
-    if max(map(len, text.split()), default=0) >= limits.window:
-        if LONG_HEX.search(text):
-            found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 24]
-        known = sorted((a, b) for _, a, b in found)
-        found += _noise(text, known, limits, allowed)
+    longest = max(map(len, text.split()), default=0)
+    if longest >= 24 and LONG_HEX.search(text):
+        found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 24]
+    if longest >= limits.window:
+        found += _noise(text, sorted((a, b) for _, a, b in found), limits, allowed)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def _noise(text: str, known: list[tuple[int, int]], limits: EntropyLimits,
            allowed: tuple[str, ...]) -> Iterator[tuple[str, int, int]]:
+    """Noisy stretches of the candidates, which are cut where ``known`` spans (sorted) lie in them."""
     at = 0
     for match in CANDIDATE.finditer(text):
         if any(re.fullmatch(rule, match[0]) for rule in allowed):
             continue
-        stretch = entropy_stretch(match[0], limits)
-        if not stretch:
-            continue
-        start, end = match.start() + stretch[0], match.start() + stretch[1]
+        start, end = match.span()
         while at < len(known) and known[at][1] <= start:
             at += 1
-        if at == len(known) or known[at][0] >= end:
-            yield "entropy", start, end
+        later = at
+        while start < end:
+            cut = min(known[later][0], end) if later < len(known) else end
+            part = text[start:cut]
+            if len(part) >= limits.window and not any(re.fullmatch(rule, part) for rule in allowed):
+                stretch = entropy_stretch(part, limits)
+                if stretch:
+                    yield "entropy", start + stretch[0], start + stretch[1]
+            start = max(start, known[later][1]) if later < len(known) else end
+            later += 1
 
 
 def secret_spans(text: Column | str, limits: EntropyLimits = EntropyLimits(),
