@@ -48,13 +48,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents so that domains, languages and sources reach their target weights.
+    """Repeat documents to bring domains, languages and sources to their target weights.
 
-    The mix has 1.6 times the tokens left. That is enough for the sources with
-    the most text for their weight to be used whole; the smallest are used up
-    to eight times.
+    Every document stays, whatever the proportions. Sources with little text
+    for their weight are used up to eight times, within 1.6 times the tokens
+    left; where that is not enough, large sources keep more than their weight.
     """
-    return mix_sources(docs, mix_tree(), MIX_WEIGHTS, share=1.6, max_epochs=8).select(docs.columns)
+    return mix_sources(docs, mix_tree(), MIX_WEIGHTS, share=1.6, max_epochs=8, min_epochs=1).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
