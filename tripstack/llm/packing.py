@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tripstack.llm.tables import written
 
 #: Tokens among which a task looks for pairs at a time, and so holds in memory.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -216,6 +216,8 @@ def _cut_and_pair(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding,
             "ids": pa.array(ids, pa.binary()), "sequence_id": pa.array(sequence + closed, mask=~fits),
             "offset": pa.array(offset, mask=~fits)})
         closed += len(length)
+    # The worker lives on for other tasks; without this it would keep the batches' memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding, capacity: int,
