@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstack.operators import anomalies
 from tripstack.operators import month_summaries as ms
 from tripstack.operators import reversals as rv
+from tripstack.operators.forecast import fit_demand, forecast_month
 from tripstack.operators.in_progress import trips_in_progress as in_progress
 from tripstack.operators.value_drift import value_drift
 from tripstack.plans import inputs
@@ -49,3 +52,19 @@ def zone_demand_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each monthly file's prices and distances lie from those of the file before."""
     return value_drift(inputs.trips(spark, tables_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str, month: dt.date | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Forecast every zone's trips for each hour of a month, by default the last that has a file.
+
+    The fitted model is stored in ``out_dir`` and the forecast made from there.
+    """
+    if month is None:
+        last = inputs.trips(spark, tables_dir).agg(F.max(F.struct("source_year", "source_month")).alias("last")).first().last
+        month = dt.date(last.source_year, last.source_month, 1) if last else dt.date(2024, 12, 1)
+    out_dir = out_dir or run_dir(spark, "demand_model")
+    clean = inputs.clean(spark, tables_dir)
+    model = fit_demand(clean, month)
+    model.write.mode("overwrite").parquet(out_dir)
+    return forecast_month(spark.read.schema(model.schema).parquet(out_dir), clean, month)
