@@ -10,6 +10,8 @@ the files of a micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +19,7 @@ from tripstack.schemas import RAW_TRIP_COLUMNS, struct_of
 from tripstack.session import run_dir
 from tripstack.sources import files
 from tripstack.sources.tables import TRIP_TABLES, table_path
+from tripstack.streaming import repeats
 from tripstack.streaming import trip_stream as ts
 
 
@@ -72,3 +75,11 @@ def stream_warehouse_load(spark: SparkSession, tables_dir: str, out_dir: str | N
     base = out_dir or run_dir(spark, "stream_warehouse")
     ts.load_warehouse(_stream(spark, tables_dir, max_files), f"{base}/out", f"{base}/checkpoint")
     return ts.warehouse_load_result(spark, f"{base}/out")
+
+
+def stream_repeated_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          max_files: int | None = None, remember: dt.timedelta | None = None) -> DataFrame:
+    """Keep one copy of every trip record and report those that came more than once, over all files so far."""
+    base = out_dir or run_dir(spark, "stream_repeats")
+    repeats.separate_repeats(_stream(spark, tables_dir, max_files), f"{base}/out", f"{base}/checkpoint", remember)
+    return repeats.repeated_trips(spark, f"{base}/out")

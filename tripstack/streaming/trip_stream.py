@@ -64,7 +64,7 @@ def trip_stream(spark: SparkSession, landing_dir: str | None, layouts: list[Layo
     return out.withColumn("period", period)
 
 
-def _run(writer, trigger_once: bool = True):
+def run_stream(writer, trigger_once: bool = True):
     query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
     if trigger_once:
         query.awaitTermination()
@@ -76,7 +76,7 @@ def ingest_raw(stream: DataFrame, table_dir: str, checkpoint_dir: str, available
     rows = stream.select(*RAW_TRIP_NAMES, "source_file", "period")
     writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("period")
               .option("path", table_dir).option("checkpointLocation", checkpoint_dir))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def _batch_writer(out_dir: str, transform):
@@ -100,7 +100,7 @@ def revenue_by_pickup_month(stream: DataFrame, out_dir: str, checkpoint_dir: str
                 F.sum(cents(F.col("fare_amount").cast("decimal(18,2)"))).alias("revenue_cents")))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_batch_writer(out_dir, lambda b: b)))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
@@ -136,7 +136,7 @@ def hourly_pickups(stream: DataFrame, out_dir: str, checkpoint_dir: str, availab
                 .select(F.col("w.start").alias("window_start"), "PULocationID", "trips"))
     writer = (rows.select("tpep_pickup_datetime", "PULocationID").writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(_batch_writer(out_dir, partials)))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def hourly_pickups_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def load_warehouse(stream: DataFrame, out_dir: str, checkpoint_dir: str, availab
         batch.unpersist()
 
     rows = stream.drop("period", "layout_columns")
-    return _run(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write), available_now)
+    return run_stream(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write), available_now)
 
 
 def warehouse_load_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def file_validation(stream: DataFrame, out_dir: str, checkpoint_dir: str, availa
             F.count_if(F.col("total_amount").isNull()).alias("missing"))
     writer = (stream.select("source_file", "total_amount", "layout_columns").writeStream
               .option("checkpointLocation", checkpoint_dir).foreachBatch(_batch_writer(out_dir, validate)))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def file_validation_result(spark: SparkSession, out_dir: str) -> DataFrame:
