@@ -59,6 +59,12 @@ def test_passages(spark, chunk_bytes):
     assert found == want
 
 
+def test_long_words_with_a_pattern_are_told_apart(spark):
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts = [" ".join([*PROSE[:10], word, *PROSE[10:20]]) for word in (pattern, pattern.translate({97: "b", 98: "a"}), pattern)]
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(documents(spark, texts), 20).collect()} == {0: 0, 1: 0, 2: 21}
+
+
 @pytest.mark.parametrize("common_segments", [2000, 3])
 def test_strings(spark, chunk_bytes, monkeypatch, common_segments):
     monkeypatch.setattr(suffix_dedup, "BATCH_STRINGS", 500)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from tripstack.llm.chunks import (KEYS, binaries, by_bucket, chunk_count, covered, in_chunks, in_order, is_in, sent_keys,
@@ -23,6 +24,8 @@ from tripstack.llm.rolling_hash import BYTE_VALUES, Stretches
 from tripstack.llm.text_arrays import text_slices, utf8_bytes
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
+#: Longer words get a stronger hash: sums modulo 2^64 can agree for long words with a pattern.
+PLAIN_WORD_BYTES = 64
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -39,7 +42,10 @@ class ChunkWords:
                 edge[begins] = True
                 starts = np.flatnonzero(solid[1:-1] & (edge[:-1] | ~solid[:-2]))
                 ends = np.flatnonzero(solid[1:-1] & (edge[1:] | ~solid[2:])) + 1
-                hashes.append(Stretches(BYTE_VALUES[data]).hashes(starts, ends))
+                own = Stretches(BYTE_VALUES[data]).hashes(starts, ends)
+                for at in np.flatnonzero(ends - starts > PLAIN_WORD_BYTES):
+                    own[at] = xxhash.xxh64_intdigest(data[starts[at]:ends[at]])
+                hashes.append(own)
                 counts.append(np.diff(np.searchsorted(starts, begins)))
         self.first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
         self.stretches = Stretches(np.concatenate(hashes))
