@@ -12,7 +12,8 @@ from tests.conftest import tables
 from tests.trip_rows import BASE, frame, trip
 from tripstack.operators.in_progress import trips_in_progress
 from tripstack.operators.month_summaries import month_summaries, summarize_spans
-from tripstack.operators.reversals import reversal_matches, reversal_pairs, without_cancelled
+from tripstack.operators.reversals import (
+    reversal_bits, reversal_matches, reversal_pairs, with_candidates, with_trip, without_cancelled)
 from tripstack.plans import inputs
 from tripstack.schemas import PRICE_COLUMNS, RAW_TRIP_NAMES
 
@@ -73,6 +74,17 @@ def test_many_copies_of_one_trip_are_paired_by_counts(spark):
     assert without_cancelled(original.unionAll(reversal), matches).count() == 1_000
 
 
+def test_only_rows_of_reversed_trips_are_shuffled(spark):
+    """Zero has two signs, which match."""
+    base = {**BASE, "case": "", "source_file": FILES[0]}
+    trips = frame(spark, [{**base, "trip_distance": -0.0}, {**negated(base), "trip_distance": 0.0},
+                          *({**base, "total_amount": 20.0 + i} for i in range(500))]).drop("case")
+    sides = with_trip(trips)
+    found = with_candidates(sides, reversal_bits(sides.where("is_reversal")))
+    assert found.count() == 502 and found.where("candidate").count() == 2
+    assert without_cancelled(trips, reversal_matches(trips)).count() == 500
+
+
 def test_most_trips_at_once_with_a_busy_zone(spark):
     chooser, start, rows = random.Random(4), dt.datetime(2023, 5, 1), []
     for _ in range(900):

@@ -5,11 +5,14 @@ copies of one trip may be reversed only in part, so rows are paired by their
 ordinal: in the order of files, the k-th reversal of a trip cancels its k-th
 original. Only counts per trip and file are compared, as ranges of ordinals.
 A trip that has millions of copies costs one row per file.
+
+Few trips are ever reversed. A table of bits, set at the hashes of reversed
+trips, tells which rows can be part of a pair, and only these are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstack.schemas import PRICE_COLUMNS, RAW_TRIP_NAMES
@@ -20,6 +23,10 @@ SAME_COLUMNS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pa
                 "RatecodeID", "PULocationID", "DOLocationID"]
 
 
+#: The table of bits has at most so many words of 64 bits, however many reversals there are.
+WORDS = 1 << 20
+
+
 def with_trip(trips: DataFrame) -> DataFrame:
     """Add ``is_reversal`` and ``trip``, which is equal for a reversal and the originals it can cancel."""
     sign = F.when(F.col("total_amount") < 0, -1.0).otherwise(1.0)
@@ -27,6 +34,25 @@ def with_trip(trips: DataFrame) -> DataFrame:
     return trips.withColumns({"is_reversal": F.col("total_amount") < 0, "trip": F.struct(*SAME_COLUMNS, *amounts)})
 
 
+def _word(trip: str) -> Column:
+    return F.pmod(F.shiftright(F.xxhash64(trip), 6), F.lit(WORDS)).alias("word")
+
+
+def _bit(trip: str) -> Column:
+    return F.xxhash64(trip).bitwiseAND(F.lit(63)).cast("int")
+
+
+def reversal_bits(reversals: DataFrame) -> DataFrame:
+    """The words of the table that have a bit of one of the reversals' trips."""
+    return reversals.groupBy(_word("trip")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit("trip"))).alias("bits"))
+
+
+def with_candidates(sides: DataFrame, bits: DataFrame) -> DataFrame:
+    """Add ``candidate``, which is true for all rows of reversed trips and for few others."""
+    marked = sides.withColumn("word", _word("trip")).join(F.broadcast(bits), "word", "left")
+    return marked.withColumn("candidate", F.coalesce(F.getbit("bits", _bit("trip")) == 1, F.lit(False))).drop("word", "bits")
+
+
 def _ordinals(rows: DataFrame) -> DataFrame:
     """Per trip and file: the ordinals ``start`` up to, not including, ``end`` of its rows."""
     counts = rows.groupBy("trip", "source_file").agg(F.count("*").alias("n"))
@@ -41,7 +67,8 @@ def reversal_matches(trips: DataFrame) -> DataFrame:
     """
     sides = with_trip(trips)
     reversals = _ordinals(sides.where("total_amount < 0"))
-    originals = _ordinals(sides.where("total_amount > 0").join(reversals.select("trip").distinct(), "trip", "left_semi"))
+    near = with_candidates(sides.where("total_amount > 0"), reversal_bits(sides.where("total_amount < 0"))).where("candidate")
+    originals = _ordinals(near.join(reversals.select("trip").distinct(), "trip", "left_semi"))
     files = originals.groupBy("trip").agg(
         F.collect_list(F.struct("source_file", "start", "end")).alias("files"), F.max("end").alias("originals"))
     shared = lambda o: F.least(o.end, F.col("end")) - F.greatest(o.start, F.col("start"))
@@ -71,12 +98,14 @@ def without_cancelled(trips: DataFrame, matches: DataFrame) -> DataFrame:
     gone = pairs.select("trip", F.lit(True).alias("is_reversal"), "source_file", "pairs").unionAll(
         pairs.select("trip", F.lit(False), "original_file", "pairs"))
     gone = gone.groupBy("trip", "is_reversal", "source_file").agg(F.sum("pairs").alias("gone"))
-    marked = with_trip(trips).join(gone, ["trip", "is_reversal", "source_file"], "left")
+    sides = with_candidates(with_trip(trips), reversal_bits(gone))
+    marked = sides.where("candidate").join(gone, ["trip", "is_reversal", "source_file"], "left")
     alike = marked.where("gone IS NOT NULL").groupBy("trip", "is_reversal", "gone", *trips.columns).agg(F.count("*").alias("n"))
     place = Window.partitionBy("trip", "is_reversal", "source_file").orderBy("payment_type", "store_and_fwd_flag", *RAW_TRIP_NAMES)
     left = F.least(F.col("n"), F.greatest(F.sum("n").over(place) - F.col("gone"), F.lit(0)))
     rest = alike.withColumn("left", left).where("left > 0").select("*", F.explode(F.sequence(F.lit(1), F.col("left"))))
-    return marked.where("gone IS NULL").select(trips.columns).unionAll(rest.select(trips.columns))
+    kept = sides.where("NOT candidate").select(trips.columns).unionAll(marked.where("gone IS NULL").select(trips.columns))
+    return kept.unionAll(rest.select(trips.columns))
 
 
 def _pairs_sql() -> str:
