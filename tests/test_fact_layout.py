@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tripstack.plans import inputs
-from tripstack.plans.fact_layout import FILTER_KEYS, fact_layout, find_trips, interleaved
+from tripstack.plans.fact_layout import FILTER_KEYS, fact_layout, find_trips, interleaved, write_index
 from tripstack.plans.warehouse_load import load_star_schema, read_star_schema
 
 FOLDER = tables("sf0.01")
@@ -52,3 +52,15 @@ def test_lookups_equal_filters(spark, stored, key, value):
 def test_bits_in_turn(spark):
     code = interleaved([F.lit(0b10), F.lit(0b01), F.lit(0b11)], bits=2)
     assert spark.range(1).select(code).first()[0] == 0b101011
+
+
+def test_the_index_has_every_value_as_text(spark, stored, tmp_path):
+    """Dates and months are counted as numbers, and look as in a lookup again."""
+    fact, out, _ = stored
+    laid = spark.read.schema(fact.schema).parquet(f"{out}/fact_trips")
+    write_index(laid, str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index")).groupBy("filter_key", "value").agg(F.sum("rows").alias("rows"))
+    for name, key in FILTER_KEYS.items():
+        want = fact.groupBy(F.expr(key).cast("string").alias("value")).agg(F.count("*").alias("rows"))
+        found = index.where(F.col("filter_key") == name).select("value", "rows")
+        assert found.exceptAll(want).count() == 0 and found.count() == want.count()

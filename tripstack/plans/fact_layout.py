@@ -27,6 +27,9 @@ FILTER_KEYS = {
     "pickup_datetime": "to_date(pickup_datetime)", "pu_location_id": "pu_location_id", "do_location_id": "do_location_id",
     "payment_type_id": "payment_type_id", "year_month": "format_string('%04d-%02d', year, month)", "hour": "hour",
 }
+#: Values that are texts or dates, as numbers, and the same text again from such a ``number``.
+NUMBERS = {"pickup_datetime": "unix_date(to_date(pickup_datetime))", "year_month": "year * 100 + month"}
+TEXTS = {"pickup_datetime": "string(date_from_unix_date(int(number)))", "year_month": "format_string('%04d-%02d', number div 100, number % 100)"}
 #: Keys along the curve, the most selective first. Folders divide the months already.
 CURVE = ("pu_location_id", "do_location_id", "dayofmonth(pickup_datetime)", "hour", "payment_type_id")
 RANK_BITS = 4
@@ -58,9 +61,16 @@ def write_clustered(fact: DataFrame, out_dir: str) -> None:
      .sortWithinPartitions("year", "month", "place").drop("place")
      .write.mode("overwrite").partitionBy("year", "month").parquet(f"{out_dir}/{FACT_TABLE}"))
     stored = spark.read.schema(FACT_SCHEMA).parquet(f"{out_dir}/{FACT_TABLE}")
-    values = F.array(*(F.struct(F.lit(name).alias("filter_key"), F.expr(key).cast("string").alias("value")) for name, key in FILTER_KEYS.items()))
-    (stored.select(F.col("_metadata.file_path").alias("file"), F.inline(values)).groupBy("file", "filter_key", "value")
-     .agg(F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{out_dir}/index"))
+    write_index(stored, f"{out_dir}/index")
+
+
+def write_index(stored: DataFrame, path: str) -> None:
+    """Write how many rows of each value of each key a file has. Values are counted as numbers; only the counts get texts."""
+    values = F.array(*(F.struct(F.lit(name).alias("filter_key"), F.expr(NUMBERS.get(name, name)).cast("long").alias("number")) for name in FILTER_KEYS))
+    counts = (stored.select(F.col("_metadata.file_path").alias("file"), F.inline(values)).groupBy("file", "filter_key", "number")
+              .agg(F.count("*").alias("rows")))
+    text = reduce(lambda others, name: F.when(F.col("filter_key") == name, F.expr(TEXTS[name])).otherwise(others), TEXTS, F.col("number").cast("string"))
+    counts.select("file", "filter_key", text.alias("value"), "rows").write.mode("overwrite").parquet(path)
 
 
 def _index(spark: SparkSession, out_dir: str) -> DataFrame:
